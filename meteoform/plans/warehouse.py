@@ -67,7 +67,7 @@ def date_spine(spark: SparkSession, start: dt.date = CALENDAR_START, n_days: int
 
 def distinct_days(spark: SparkSession, start: dt.date = CALENDAR_START, n_days: int = CALENDAR_DAYS) -> DataFrame:
     """Group the day numbers of the spine with no aggregate: one row per day number."""
-    days = spark.range(0, n_days + 1).select(F.col("id").cast("int").alias("day")).groupBy("day").agg()
+    days = spark.range(0, n_days + 1).select(F.col("id").cast("int").alias("day")).distinct()
     return days.select("day", F.date_add(F.lit(start), F.col("day")).alias("date"))
 
 

@@ -70,28 +70,33 @@ l_readings AS (
     FROM readings
 )"""
 
-MEASURES_SQL = """
-station_days AS (
+def measures_sql(readings: str = "l_readings", prefix: str = "") -> str:
+    """CTEs ``<prefix>station_days``, ``filled_extremes``, ``filled_mean`` and ``projected`` over loaded readings."""
+    return f"""
+{prefix}station_days AS (
     SELECT year, id, date,
            max(value) FILTER (WHERE element = 'TMIN') AS tmin,
            max(value) FILTER (WHERE element = 'TMAX') AS tmax,
            max(value) FILTER (WHERE element = 'TAVG') AS tavg
-    FROM l_readings
+    FROM {readings}
     WHERE q_flag IS NULL AND element IN ('TMAX', 'TMIN', 'TAVG')
     GROUP BY year, id, date
 ),
-filled_extremes AS (
+{prefix}filled_extremes AS (
     SELECT *, coalesce(tmin, tavg, tmax) AS tmin_filled, coalesce(tmax, tavg, tmin) AS tmax_filled
-    FROM station_days
+    FROM {prefix}station_days
 ),
-filled_mean AS (
+{prefix}filled_mean AS (
     SELECT *, coalesce(tavg, CAST(trunc((CAST(tmax_filled AS BIGINT) + tmin_filled) / 2.0) AS INTEGER)) AS tavg_filled
-    FROM filled_extremes
+    FROM {prefix}filled_extremes
 ),
-projected AS (
-    SELECT year, id, date, tmin_filled AS tmin, tmax_filled AS tmax, tavg_filled AS tavg FROM filled_mean
+{prefix}projected AS (
+    SELECT year, id, date, tmin_filled AS tmin, tmax_filled AS tmax, tavg_filled AS tavg FROM {prefix}filled_mean
 )"""
 
+
+MEASURES_SQL = measures_sql()
+
 DIMENSIONS_SQL = """
 dim_countries AS (
     SELECT 0 AS id, CAST(NULL AS VARCHAR) AS code, CAST(NULL AS VARCHAR) AS name, CAST(NULL AS DATE) AS start_ts,
@@ -144,26 +149,31 @@ numbered AS (
 ),
 fact_temperatures AS (
     SELECT id, station_id, year, date, tmin, tmax, tavg FROM numbered
-),
-view_temperatures AS (
+)"""
+
+
+def star_sql(fact: str = "fact_temperatures", prefix: str = "") -> str:
+    """CTEs ``<prefix>view_temperatures``, ``<prefix>narrowed`` and ``<prefix>flat_temperatures`` over a fact CTE."""
+    return f"""
+{prefix}view_temperatures AS (
     SELECT f.year, c.date, c.epoch, c.year_actual, c.day_of_year, c.month_actual, c.quarter_actual,
            s.station_id, s.latitude, s.longitude, s.elevation, s.name, co.name AS country,
            f.tmin, f.tmax, f.tavg
-    FROM fact_temperatures f
+    FROM {fact} f
     JOIN dim_stations s ON f.station_id = s.id
     JOIN dim_calendar c ON f.date = c.id
     JOIN dim_countries co ON s.country_id = co.id
 ),
-narrowed AS (
+{prefix}narrowed AS (
     SELECT CAST(year AS SMALLINT) AS year, strftime(date, '%Y-%m-%d') AS date, epoch,
            CAST(year_actual AS SMALLINT) AS year_actual, CAST(day_of_year AS SMALLINT) AS day_of_year,
            CAST(month_actual AS TINYINT) AS month_actual, CAST(quarter_actual AS TINYINT) AS quarter_actual,
            station_id, CAST(latitude AS FLOAT) AS latitude, CAST(longitude AS FLOAT) AS longitude,
            CAST(elevation AS FLOAT) AS elevation, name, country,
            CAST(tmin AS SMALLINT) AS tmin, CAST(tmax AS SMALLINT) AS tmax, CAST(tavg AS SMALLINT) AS tavg
-    FROM view_temperatures
+    FROM {prefix}view_temperatures
 ),
-flat_temperatures AS (
+{prefix}flat_temperatures AS (
     SELECT coalesce(year, 0) AS year, coalesce(date, '') AS date, coalesce(epoch, 0) AS epoch,
            coalesce(year_actual, 0) AS year_actual, coalesce(day_of_year, 0) AS day_of_year,
            coalesce(month_actual, 0) AS month_actual, coalesce(quarter_actual, 0) AS quarter_actual,
@@ -171,12 +181,14 @@ flat_temperatures AS (
            coalesce(longitude, 0) AS longitude, coalesce(elevation, 0) AS elevation,
            coalesce(name, '') AS name, coalesce(country, '') AS country, coalesce(tmin, 0) AS tmin,
            coalesce(tmax, 0) AS tmax, coalesce(tavg, 0) AS tavg
-    FROM narrowed
+    FROM {prefix}narrowed
 )"""
 
-WAREHOUSE_CTES = ",".join([CALENDAR_SQL, LOADED_INPUTS_SQL, MEASURES_SQL, DIMENSIONS_SQL, FACT_SQL])
+
+WAREHOUSE_CTES = ",".join([CALENDAR_SQL, LOADED_INPUTS_SQL, MEASURES_SQL, DIMENSIONS_SQL, FACT_SQL, star_sql()])
 
 
-def with_warehouse(select: str) -> str:
-    """A complete query: the warehouse CTEs followed by ``select``."""
-    return "WITH " + WAREHOUSE_CTES + "\n" + select
+def with_warehouse(select: str, extra_ctes: str = "") -> str:
+    """A complete query: the warehouse CTEs, then ``extra_ctes`` (if any), then ``select``."""
+    more = ",\n" + extra_ctes if extra_ctes else ""
+    return "WITH " + WAREHOUSE_CTES + more + "\n" + select
