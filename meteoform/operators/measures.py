@@ -24,6 +24,16 @@ def keep_elements(df: DataFrame, column: str = "element",
     return df.where(trimmed(column).isin(*values))
 
 
+def temperature_candidates(raw: DataFrame, flag: str = "q_flag", column: str = "element") -> DataFrame:
+    """A superset of the kept readings, stated on the stored columns so Parquet can apply it.
+
+    Unflagged rows whose element starts with ``T`` (trailing blanks do not
+    change the first letter).  The exact filters still run afterwards; this one
+    only lets the scan skip data (``PushedFilters: IsNull, StringStartsWith``).
+    """
+    return raw.where(F.col(flag).isNull() & F.col(column).startswith("T"))
+
+
 def pivot_max(df: DataFrame, keys: Sequence[str | Column], name: str, value: str,
               names: Mapping[str, str]) -> DataFrame:
     """Long to wide: per key, the largest non-NULL ``value`` of each listed ``name``.

@@ -12,23 +12,51 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteoform.operators.measures import temperature_candidates
 from meteoform.plans import warehouse as wh
-from meteoform.sources import loads
-from meteoform.spec import DIM_COUNTRIES, DIM_STATES
+from meteoform.sources import files, loads
+from meteoform.spec import DIM_COUNTRIES, DIM_STATES, INPUTS
 
 INPUT_TABLES = ("countries", "states", "stations", "inventory", "readings", "reading_revisions")
 
 
+# Headerless CSV file names of the lookup inputs in an archive folder.
+CSV_LOOKUP_FILES = {
+    "stations": "ghcnd-stations.csv",
+    "inventory": "ghcnd-inventory.txt.csv",
+    "states": "ghcnd-states.txt.csv",
+    "countries": "ghcnd-countries.txt.csv",
+}
+
+
 class Sources:
-    """Raw input tables of one archive folder, read as Parquet."""
+    """Raw input tables of one archive: Parquet files in a folder, or given DataFrames."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = folder.rstrip("/") if folder else None
+        self.frames = dict(frames or {})
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.folder is None:
+            raise KeyError(f"no input table {name}")
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str, years: list[str],
+                 revision_folder: str | None = None, revised_years: list[str] | None = None) -> Sources:
+        """An archive kept as headerless CSV: four lookup files and ``<year>.csv`` reading files."""
+        base = folder.rstrip("/")
+        frames = {name: files.read_csv(spark, f"{base}/{file}", INPUTS[name])
+                  for name, file in CSV_LOOKUP_FILES.items()}
+        frames["readings"] = files.read_yearly_csv(spark, base, years)
+        if revision_folder and revised_years:
+            frames["reading_revisions"] = files.read_yearly_csv(spark, revision_folder, revised_years)
+        return cls(spark, frames=frames)
+
 
 class Warehouse:
     """Lazily built, memoised warehouse tables over one set of inputs.
@@ -65,6 +93,13 @@ class Warehouse:
             return self._readings
         return loads.load_readings(self.sources.raw("readings"))
 
+    @cached_property
+    def fact_readings(self) -> DataFrame:
+        """Loaded readings that can reach the fact, pre-filtered where the scan can apply it."""
+        if self._readings is not None:
+            return temperature_candidates(self._readings)
+        return loads.load_readings(temperature_candidates(self.sources.raw("readings")))
+
     # dimensions
     @cached_property
     def dim_calendar(self) -> DataFrame:
@@ -89,7 +124,7 @@ class Warehouse:
     # fact, view, mart
     @cached_property
     def fact(self) -> DataFrame:
-        return wh.build_fact(self.readings, self.dim_stations)
+        return wh.build_fact(self.fact_readings, self.dim_stations)
 
     @cached_property
     def view(self) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from meteoform.functions.text import file_year
 from meteoform.operators import checks
+from meteoform.operators.measures import temperature_candidates
 from meteoform.plans import warehouse as wh
 from meteoform.plans.assembly import Sources, Warehouse
 from meteoform.sources import sinks
@@ -100,7 +101,8 @@ class Loader:
     # ----------------------------------------------------------------- fact
     def _load_fact(self, years: Sequence[str], label: str) -> dict:
         start = self.fact.max_id() + 1
-        fact = wh.build_fact(self.staged.read(years), self.w.dim_stations, start_id=start)
+        kept = temperature_candidates(self.staged.read(years))
+        fact = wh.build_fact(kept, self.w.dim_stations, start_id=start)
         return self.fact.write(fact, label, id_col="id", sort_by=FACT_LAYOUT)
 
     def backfill(self, raw_readings: DataFrame, years: Sequence[str] = DEFAULT_YEARS,

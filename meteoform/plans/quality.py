@@ -17,6 +17,7 @@ from meteoform.functions import calendar as cal
 from meteoform.functions.text import file_year, too_wide, trimmed
 from meteoform.operators import checks
 from meteoform.operators.keys import bounded_broadcast
+from meteoform.operators.measures import temperature_candidates
 from meteoform.sources.loads import conform, load_readings
 from meteoform.plans import warehouse as wh
 from meteoform.plans.assembly import Sources, Warehouse
@@ -84,13 +85,17 @@ class Candidates(Warehouse):
     def readings(self) -> DataFrame:
         return load_readings(self.sources.raw("readings"), check_widths=False)
 
+    @cached_property
+    def fact_readings(self) -> DataFrame:
+        return load_readings(temperature_candidates(self.sources.raw("readings")), check_widths=False)
+
     @cached_property
     def dim_stations(self) -> DataFrame:
         return wh.build_dim_stations(self.spark, self.stations, self.dim_countries, strict=False)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return wh.build_fact(self.readings, self.dim_stations, strict=False)
+        return wh.build_fact(self.fact_readings, self.dim_stations, strict=False)
 
 
 def _loaded(spec):

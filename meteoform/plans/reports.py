@@ -30,7 +30,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _filled_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.fill_mean(m.fill_extremes(m.readings_to_station_days(warehouse(spark, source_dir).readings)))
+    return m.fill_mean(m.fill_extremes(m.readings_to_station_days(warehouse(spark, source_dir).fact_readings)))
 
 
 # ------------------------------------------------------------ fill diagnostics
@@ -159,10 +159,10 @@ def revision_changes(original: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     years = bounded_broadcast(revised_years(revisions))
     old_raw = original.join(years, file_year("source_file") == F.col("_year"), "left_semi")
-    old = m.station_day_measures(load_readings(old_raw)).select(
+    old = m.station_day_measures(load_readings(m.temperature_candidates(old_raw))).select(
         "year", "id", "date", *[F.col(c).alias(f"old_{c}") for c in ("tmin", "tmax", "tavg")],
         F.lit(True).alias("_in_old"))
-    new = m.station_day_measures(load_readings(revisions)).select(
+    new = m.station_day_measures(load_readings(m.temperature_candidates(revisions))).select(
         "year", "id", "date", *[F.col(c).alias(f"new_{c}") for c in ("tmin", "tmax", "tavg")],
         F.lit(True).alias("_in_new"))
     both = old.join(new, ["year", "id", "date"], "full_outer")

@@ -82,7 +82,7 @@ def filter_elements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pivot_elements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kept readings long to wide: the largest value of each element per file year, station and day."""
-    return m.readings_to_station_days(load_readings(spark, source_dir))
+    return m.readings_to_station_days(warehouse(spark, source_dir).fact_readings)
 
 
 def fill_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def join_station_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_station_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filled station-days with the station code swapped for its dimension key (inner join)."""
     w = warehouse(spark, source_dir)
-    return swap_station_key(m.station_day_measures(w.readings), w.dim_stations)
+    return swap_station_key(m.station_day_measures(w.fact_readings), w.dim_stations)
 
 
 def join_star(spark: SparkSession, source_dir: str) -> DataFrame:
