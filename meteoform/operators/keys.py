@@ -68,15 +68,24 @@ def with_sequence(df: DataFrame, order_by: Sequence[str | Column], column: str =
 
 
 def with_ordered_ids(df: DataFrame, major: str, minor: str, order: str, column: str = "id",
-                     start: int = 1) -> DataFrame:
+                     start: int = 1, materialize: bool = True) -> DataFrame:
     """Add 64-bit ``column`` = ``start`` .. in (major, minor, order) order.
 
     Requires (major, minor, order) to be unique.  Every id of a ``major`` value
     (such as a file year) is below every id of a later one.
+
+    The input is read three times (rows, group sizes, totals per ``major``).
+    With ``materialize`` it is checkpointed first, so those reads scan one
+    stored copy instead of recomputing the input (e.g. a pivot over raw
+    readings) three times; Spark cannot share that work itself because each
+    read needs different columns.
     """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     names = df.columns
     ranked = df.withColumn("_rn", F.row_number().over(Window.partitionBy(major, minor).orderBy(order)))
-    counts = ranked.groupBy(major, minor).agg(F.max("_rn").alias("_n"))
+    counts = df.groupBy(major, minor).agg(F.count(F.lit(1)).alias("_n"))
     in_major = Window.partitionBy(major).orderBy(minor).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before_minor", F.coalesce(F.sum("_n").over(in_major), F.lit(0)))
     totals = counts.groupBy(major).agg(F.sum("_n").alias("_total"))

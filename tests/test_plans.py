@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from meteoform.plans import stored
+from meteoform.plans import warehouse as wh
 from meteoform.plans.assembly import warehouse
 from meteoform.plans.loading import Loader
 
@@ -26,7 +27,8 @@ def test_view_has_no_python_and_broadcasts_dimensions(spark, small):
 
 
 def test_quality_filter_reaches_the_scan(spark, small):
-    text = plan(warehouse(spark, small).fact)
+    w = warehouse(spark, small)
+    text = plan(wh.keyed_station_days(w.fact_readings, w.dim_stations))
     assert "IsNull(q_flag)" in text and "StringStartsWith(element,T)" in text
     assert "ReadSchema: struct<id:string,date:int,element:string,value:int,q_flag:string,source_file:string>" in text
 
