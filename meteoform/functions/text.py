@@ -22,9 +22,20 @@ def too_wide(col: str | Column, limit: int) -> Column:
 
 
 def file_year(col: str | Column) -> Column:
-    """The four-digit year of a yearly file name such as ``1987.csv``, as text."""
+    """The four digits before a trailing ``.csv`` (``1987.csv`` gives ``'1987'``), else NULL.
+
+    Plain substring and character tests rather than a regular expression: this
+    runs once per reading, and the names repeat (one per yearly file).
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.nullif(F.regexp_extract(c, r"(\d{4})\.csv$", 1), F.lit(""))
+    digits = F.substring(c, -8, 4)
+    valid = (
+        c.endswith(".csv")
+        & (F.char_length(c) >= 8)
+        & (F.char_length(digits) == 4)
+        & (F.translate(digits, "0123456789", "") == F.lit(""))
+    )
+    return F.when(valid, digits)
 
 
 def guarded(value: Column, failure: Column, message: str) -> Column:

@@ -3,7 +3,8 @@
 A ``row_number()`` over a window with no partition moves every row into one
 task.  The two numberings here avoid that:
 
-* :func:`with_sequence` range-partitions the rows on the ordering, checkpoints
+* :func:`with_sequence` numbers a small input (row count checked) with one
+  ordered window; a larger one it range-partitions on the ordering, checkpoints
   them so the partition contents stay fixed, counts each partition, and adds
   the running count of the earlier partitions to each row's position within its
   own partition.  Only one row per partition (a bounded table) is ever
@@ -28,6 +29,8 @@ from meteoform.session import checkpoint_root, shuffle_partitions
 
 # Rows allowed in a broadcast side; larger sides are joined with a shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
+# Inputs up to this many rows are numbered by one ordered window in a single task.
+SMALL_INPUT_ROWS = 200_000
 
 _POSITION_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -45,8 +48,12 @@ def with_sequence(df: DataFrame, order_by: Sequence[str | Column], column: str =
     different numbers.  Returns the input columns followed by ``column``.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     names = df.columns
+    if df.count() <= SMALL_INPUT_ROWS:
+        # Proven small (checked above): one ordered window in one task is cheapest.
+        key = (F.lit(start - 1) + F.row_number().over(Window.orderBy(*_ordering(order_by)))).cast(dtype)
+        return df.select(*names, key.alias(column))
+    checkpoint_root(spark)
     ordering = _ordering(order_by) + [F.col("_tie")]
     staged = (
         df.withColumn("_tie", F.monotonically_increasing_id())
@@ -80,10 +87,15 @@ def with_ordered_ids(df: DataFrame, major: str, minor: str, order: str, column:
     readings) three times; Spark cannot share that work itself because each
     read needs different columns.
     """
+    spark = df.sparkSession
     if materialize:
-        checkpoint_root(df.sparkSession)
+        checkpoint_root(spark)
         df = df.checkpoint(eager=True)
     names = df.columns
+    # Range partitions on (major, minor) cluster every group for the window and
+    # the group counts, so neither needs another shuffle, and the numbered rows
+    # leave in contiguous (major, minor) ranges, ready for a partitioned write.
+    df = df.repartitionByRange(shuffle_partitions(spark), major, minor)
     ranked = df.withColumn("_rn", F.row_number().over(Window.partitionBy(major, minor).orderBy(order)))
     counts = df.groupBy(major, minor).agg(F.count(F.lit(1)).alias("_n"))
     in_major = Window.partitionBy(major).orderBy(minor).rowsBetween(Window.unboundedPreceding, -1)
@@ -95,7 +107,8 @@ def with_ordered_ids(df: DataFrame, major: str, minor: str, order: str, column:
     offsets = counts.join(F.broadcast(totals), major).select(
         major, minor, (F.col("_before_major") + F.col("_before_minor")).alias("_base"))
     ids = (F.lit(start - 1) + F.col("_base") + F.col("_rn")).cast("bigint")
-    return ranked.join(offsets, [major, minor]).select(*names, ids.alias(column))
+    # One offset per (major, minor) group: broadcast only behind a row check.
+    return ranked.join(bounded_broadcast(offsets), [major, minor]).select(*names, ids.alias(column))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

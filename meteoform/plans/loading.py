@@ -103,7 +103,7 @@ class Loader:
         start = self.fact.max_id() + 1
         kept = temperature_candidates(self.staged.read(years))
         fact = wh.build_fact(kept, self.w.dim_stations, start_id=start)
-        return self.fact.write(fact, label, id_col="id", sort_by=FACT_LAYOUT)
+        return self.fact.write(fact, label, id_col="id", sort_by=FACT_LAYOUT, ranged=True)
 
     def backfill(self, raw_readings: DataFrame, years: Sequence[str] = DEFAULT_YEARS,
                  batch_years: int | None = None, max_batches: int | None = None) -> DataFrame:

@@ -56,7 +56,7 @@ def restage_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_fact_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact stored with one partition per file year, read back with year as text."""
     loader = _loader(spark, source_dir, "write_fact_partitioned")
-    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT)
+    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT, ranged=True)
     return loader.fact.read()
 
 
@@ -86,7 +86,7 @@ def reload_years(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_mart_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart stored by year with rows sorted by date in every file; read back."""
     loader = _loader(spark, source_dir, "write_mart_sorted")
-    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT)
+    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT, ranged=True)
     loader.write_mart()
     return loader.mart.read()
 
@@ -94,7 +94,7 @@ def write_mart_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
 def flat_temperatures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The serving mart: compact types, NULLs defaulted, partitioned by year, sorted by date."""
     loader = _loader(spark, source_dir, "flat_temperatures")
-    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT)
+    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT, ranged=True)
     loader.write_mart()
     return loader.mart.read()
 
@@ -114,14 +114,14 @@ def refresh_mart_years(spark: SparkSession, source_dir: str) -> DataFrame:
 def view_year_slice(spark: SparkSession, source_dir: str, year: str = SLICE_YEAR) -> DataFrame:
     """The flat view of one file year, read from that year's stored fact partition only."""
     loader = _loader(spark, source_dir, "view_year_slice")
-    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT)
+    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT, ranged=True)
     return loader.view([year])
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts per file year of the stored fact, the view over it and the stored mart."""
     loader = _loader(spark, source_dir, "reconcile_counts")
-    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT)
+    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT, ranged=True)
     loader.write_mart()
     fact = loader.fact.read().groupBy("year").agg(F.count(F.lit(1)).alias("fact_rows"))
     view = loader.view().groupBy("year").agg(F.count(F.lit(1)).alias("view_rows"))

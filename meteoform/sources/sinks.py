@@ -81,17 +81,21 @@ class YearStore:
         self.root = root.rstrip("/")
         self.spec = spec
         self.year_col = year_col
+        self._entries: list[dict] | None = None
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
     def entries(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self.manifest_path).collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        """Recorded writes, oldest first (read once per store object, then kept up to date)."""
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self.manifest_path).collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        return list(self._entries)
 
     def current(self) -> dict[str, str]:
         """Year -> folder currently holding it."""
@@ -109,14 +113,18 @@ class YearStore:
         return max((e["max_id"] or 0 for e in self.entries()), default=0)
 
     def write(self, df: DataFrame, label: str, id_col: str | None = None, sort_by: Sequence[str] | None = None,
-              spread_by: Sequence[str] = ()) -> dict:
+              spread_by: Sequence[str] = (), ranged: bool = False) -> dict:
         """Write ``df`` (all its years) to a new folder and record it; returns the manifest row.
 
-        The rows are validated by the write itself (guards raise inside it);
-        only a completed write is recorded, so a failure leaves the table as it was.
+        ``ranged`` says ``df`` already arrives range-partitioned on the year and
+        ``sort_by``, so each task only sorts its own rows.  The rows are
+        validated by the write itself (guards raise inside it); only a
+        completed write is recorded, so a failure leaves the table as it was.
         """
         folder = f"{self.root}/parts/{label}-{uuid.uuid4().hex[:12]}"
-        if sort_by:
+        if sort_by and ranged:
+            write_table(df.sortWithinPartitions(self.year_col, *sort_by), folder, self.year_col)
+        elif sort_by:
             write_sorted(df, folder, self.year_col, sort_by, spread_by)
         else:
             write_table(df, folder, self.year_col)
@@ -136,6 +144,7 @@ class YearStore:
         }
         record = self.spark.createDataFrame([entry], _MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.manifest_path)
+        self._entries = self.entries() + [entry]
         return entry
 
     def read(self, years: Iterable[str] | None = None) -> DataFrame:
