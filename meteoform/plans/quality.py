@@ -261,6 +261,36 @@ def derive_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return located.select("id", "latitude", "longitude", "element", "firstyear", "lastyear", "readings")
 
 
+def inventory_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared element coverage (inventory) against the coverage the readings show.
+
+    One row per (station code, element) in either: the declared first and last
+    year, the observed ones (years of the dates, any flag), the number of
+    readings, and ``status``: 'both', 'declared_only' (the element never
+    occurs in the readings) or 'observed_only' (not in the inventory).  A
+    station-element listed twice in the inventory keeps its earliest first and
+    latest last year.
+    """
+    sources = Sources(spark, source_dir)
+    declared = load_inventory_rows(sources).groupBy("id", "element").agg(
+        F.min("firstyear").alias("declared_first"), F.max("lastyear").alias("declared_last"),
+        F.lit(True).alias("_declared"))
+    years = F.floor(F.col("date") / 10000).cast("int")
+    observed = sources.raw("readings").groupBy(trimmed("id").alias("id"), trimmed("element").alias("element")).agg(
+        F.min(years).alias("observed_first"), F.max(years).alias("observed_last"),
+        F.count(F.lit(1)).alias("readings"))
+    both = declared.join(observed, ["id", "element"], "full_outer")
+    status = (F.when(F.col("_declared").isNull(), F.lit("observed_only"))
+              .when(F.col("readings").isNull(), F.lit("declared_only"))
+              .otherwise(F.lit("both")))
+    return both.select("id", "element", "declared_first", "declared_last", "observed_first", "observed_last",
+                       F.coalesce(F.col("readings"), F.lit(0)).alias("readings"), status.alias("status"))
+
+
+def load_inventory_rows(sources: Sources) -> DataFrame:
+    return conform(sources.raw("inventory"), INVENTORY)
+
+
 def duplicate_element_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Station-days where one temperature element was reported more than once."""
     readings = Sources(spark, source_dir).raw("readings")
@@ -388,3 +418,18 @@ SELECT regexp_extract(source_file, '(\d{4})\.csv$', 1) AS year, rtrim(id, ' ') A
 FROM readings
 WHERE q_flag IS NULL AND rtrim(element, ' ') IN ('TMAX', 'TMIN', 'TAVG') AND value IS NOT NULL
 GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2"""
+
+INVENTORY_DRIFT_SQL = r"""
+WITH declared AS (
+    SELECT rtrim(id, ' ') AS id, rtrim(element, ' ') AS element, min(firstyear) AS declared_first,
+           max(lastyear) AS declared_last
+    FROM inventory GROUP BY 1, 2),
+observed AS (
+    SELECT rtrim(id, ' ') AS id, rtrim(element, ' ') AS element,
+           CAST(min(date // 10000) AS INTEGER) AS observed_first, CAST(max(date // 10000) AS INTEGER) AS observed_last,
+           CAST(count(*) AS BIGINT) AS readings
+    FROM readings GROUP BY 1, 2)
+SELECT coalesce(d.id, o.id) AS id, coalesce(d.element, o.element) AS element, d.declared_first, d.declared_last,
+       o.observed_first, o.observed_last, coalesce(o.readings, 0) AS readings,
+       CASE WHEN d.id IS NULL THEN 'observed_only' WHEN o.id IS NULL THEN 'declared_only' ELSE 'both' END AS status
+FROM declared d FULL OUTER JOIN observed o ON d.id = o.id AND d.element = o.element"""

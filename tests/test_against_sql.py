@@ -46,6 +46,7 @@ UPSTREAM = {
     "flag_rejections": (quality.flag_rejections, quality.FLAG_REJECTIONS_SQL),
     "derive_inventory": (quality.derive_inventory, quality.DERIVE_INVENTORY_SQL),
     "duplicate_element_days": (quality.duplicate_element_days, quality.DUPLICATE_ELEMENT_DAYS_SQL),
+    "inventory_drift": (quality.inventory_drift, quality.INVENTORY_DRIFT_SQL),
     "inverted_extremes": (reports.inverted_extremes, reports.INVERTED_EXTREMES_SQL),
     "fill_pattern_counts": (reports.fill_pattern_counts, reports.FILL_PATTERN_COUNTS_SQL),
     "revision_impact": (reports.revision_impact, reports.REVISION_IMPACT_SQL),
