@@ -17,8 +17,6 @@ from meteoform.plans import warehouse as wh
 from meteoform.sources import files, loads
 from meteoform.spec import DIM_COUNTRIES, DIM_STATES, INPUTS
 
-INPUT_TABLES = ("countries", "states", "stations", "inventory", "readings", "reading_revisions")
-
 
 # Headerless CSV file names of the lookup inputs in an archive folder.
 CSV_LOOKUP_FILES = {
@@ -122,27 +120,25 @@ class Warehouse:
         return wh.build_dim_inventory(self.dim_stations, self.inventory)
 
     # fact, view, mart
+    @cached_property
+    def keyed_days(self) -> DataFrame:
+        """Filled station-days with their station key, materialized once for the fact and the view."""
+        return wh.materialized(wh.keyed_station_days(self.fact_readings, self.dim_stations))
+
     @cached_property
     def fact(self) -> DataFrame:
-        return wh.build_fact(self.fact_readings, self.dim_stations)
+        return wh.number_fact(self.keyed_days)
 
     @cached_property
     def view(self) -> DataFrame:
-        return wh.build_view(self.fact, self.dim_stations, self.dim_calendar, self.dim_countries)
+        """The flat view over the guarded station-days; it needs no fact ids, so none are computed."""
+        return wh.build_view(wh.guard_fact(self.keyed_days), self.dim_stations, self.dim_calendar,
+                             self.dim_countries)
 
     @cached_property
     def mart(self) -> DataFrame:
         return wh.build_mart(self.view)
 
-    def with_readings(self, readings: DataFrame) -> Warehouse:
-        """The same lookups and dimensions over other (loaded) readings."""
-        other = Warehouse(self.sources, readings)
-        for name in ("stations", "inventory", "states", "countries", "dim_calendar",
-                     "dim_countries", "dim_states", "dim_stations", "dim_inventory"):
-            if name in self.__dict__:
-                other.__dict__[name] = self.__dict__[name]
-        return other
-
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(Sources(spark, folder))

@@ -153,8 +153,10 @@ class Loader:
         w = self.w
         return wh.build_view(self.fact.read(years), w.dim_stations, w.dim_calendar, w.dim_countries)
 
-    def write_mart(self, years: Sequence[str] | None = None, label: str = "mart") -> dict:
-        mart = wh.build_mart(self.view(years))
+    def write_mart(self, years: Sequence[str] | None = None, label: str = "mart",
+                   view: DataFrame | None = None) -> dict:
+        """Write mart partitions from the stored fact's view (or from a given view)."""
+        mart = wh.build_mart(view if view is not None else self.view(years))
         return self.mart.write(mart, label, sort_by=["date"], spread_by=["station_id"])
 
     def refresh_mart(self, years: Sequence[str]) -> DataFrame:
@@ -166,10 +168,6 @@ class Loader:
 
 # ------------------------------------------------------------------ full build
 
-BUILD_TABLES = ("dim_calendar", "dim_countries", "dim_states", "dim_stations", "dim_inventory",
-                "fact_temperatures", "view_temperatures", "flat_temperatures")
-
-
 class Build:
     """The whole warehouse: staged lookups, dimensions, fact, view and mart, then publication.
 

@@ -95,7 +95,7 @@ class Candidates(Warehouse):
 
     @cached_property
     def fact(self) -> DataFrame:
-        return wh.build_fact(self.fact_readings, self.dim_stations, strict=False)
+        return wh.number_fact(self.keyed_days, strict=False)
 
 
 def _loaded(spec):

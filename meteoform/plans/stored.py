@@ -86,16 +86,14 @@ def reload_years(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_mart_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart stored by year with rows sorted by date in every file; read back."""
     loader = _loader(spark, source_dir, "write_mart_sorted")
-    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT, ranged=True)
-    loader.write_mart()
+    loader.write_mart(view=loader.w.view)
     return loader.mart.read()
 
 
 def flat_temperatures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The serving mart: compact types, NULLs defaulted, partitioned by year, sorted by date."""
     loader = _loader(spark, source_dir, "flat_temperatures")
-    loader.fact.write(loader.w.fact, "fact", id_col="id", sort_by=FACT_LAYOUT, ranged=True)
-    loader.write_mart()
+    loader.write_mart(view=loader.w.view)
     return loader.mart.read()
 
 

@@ -33,6 +33,7 @@ from meteoform.operators.dimensions import (
 )
 from meteoform.operators.keys import bounded_broadcast, with_ordered_ids, with_sequence
 from meteoform.operators.measures import station_day_measures
+from meteoform.session import checkpoint_root
 from meteoform.spec import (
     DIM_CALENDAR,
     DIM_COUNTRIES,
@@ -159,14 +160,29 @@ def guard_fact(fact: DataFrame, start: dt.date = CALENDAR_START, n_days: int = C
     })
 
 
-def build_fact(readings: DataFrame, dim_stations: DataFrame, start_id: int = 1, strict: bool = True) -> DataFrame:
-    """Clean daily minimum, maximum and mean per station key, day and file year."""
-    fact = number_fact_rows(keyed_station_days(readings, dim_stations), start_id)
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed into the shared checkpoint folder, so later reads scan a stored copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def number_fact(keyed: DataFrame, start_id: int = 1, strict: bool = True) -> DataFrame:
+    """Fact rows from (materialized) keyed station-days: ids, then the NULL and calendar guards."""
+    fact = with_ordered_ids(keyed, "year", "station_id", "date", "id", start_id, materialize=False)
     if strict:
         fact = guard_fact(fact)
     return fact.select(*FACT_TEMPERATURES.names)
 
 
+def build_fact(readings: DataFrame, dim_stations: DataFrame, start_id: int = 1, strict: bool = True) -> DataFrame:
+    """Clean daily minimum, maximum and mean per station key, day and file year.
+
+    The keyed station-days are materialized once: numbering reads them three
+    times (rows, group sizes, year totals), each needing different columns.
+    """
+    return number_fact(materialized(keyed_station_days(readings, dim_stations)), start_id, strict)
+
+
 # ----------------------------------------------------------------- view, mart
 
 def build_view(fact: DataFrame, dim_stations: DataFrame, dim_calendar: DataFrame,
