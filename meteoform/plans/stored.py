@@ -146,8 +146,10 @@ def insert_select(spark: SparkSession, source_dir: str) -> DataFrame:
     sinks.write_table(w.dim_countries, path)
     stored = sinks.read_table(spark, path, DIM_COUNTRIES)
     start = stored.agg(F.max("id")).first()[0] + 1
-    appended = with_validity(with_sequence(w.countries.select("code", "name"), ["code", "name"], "id", start))
-    appended.select(*DIM_COUNTRIES.names).write.mode("append").parquet(path)
+    rows = with_validity(w.countries.select("code", "name"))
+    keyed = with_sequence(rows, ["code", "name"], "_next", start)
+    columns = ["code", "name", "start_ts", "end_ts", "is_current", "version"]
+    sinks.append_rows(keyed.select(*columns, "_next"), path, DIM_COUNTRIES, columns + ["id"])
     return sinks.read_table(spark, path, DIM_COUNTRIES)
 
 

@@ -47,6 +47,26 @@ def write_sorted(df: DataFrame, path: str, partition_by: str, order_by: Sequence
     write_table(ranged, path, partition_by)
 
 
+def append_rows(df: DataFrame, path: str, spec: TableSpec, columns: Sequence[str] | None = None,
+                defaults: dict | None = None) -> None:
+    """Append ``df`` to the stored table at ``path``, never removing what is there.
+
+    With ``columns`` the i-th column of ``df`` fills the named target column
+    and the others take ``defaults`` (NULL otherwise); without, the i-th
+    column fills the i-th column of ``spec``.  Values are cast to the target types.
+    """
+    targets = list(columns) if columns is not None else spec.names
+    if len(targets) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} values for {len(targets)} target columns")
+    given = dict(zip(targets, df.columns))
+    filled = {**(defaults or {})}
+    cols = []
+    for c in spec.columns:
+        value = F.col(given[c.name]) if c.name in given else F.lit(filled.get(c.name))
+        cols.append(value.cast(c.dtype).alias(c.name))
+    df.select(*cols).write.mode("append").parquet(path)
+
+
 def read_table(spark: SparkSession, path: str | Sequence[str], spec: TableSpec) -> DataFrame:
     """Read stored Parquet with the spec's schema (so a text ``year`` stays text), in spec order."""
     paths = [path] if isinstance(path, str) else list(path)

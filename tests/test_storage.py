@@ -87,3 +87,18 @@ def test_csv_round_trip_keeps_null_and_empty_apart(spark, scratch):
     files.write_csv(df, path)
     back = files.read_written_csv(spark, path, VIEW_TEMPERATURES.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_append_by_position_and_by_column_list(spark, scratch):
+    from meteoform.sources import sinks
+    from meteoform.spec import DIM_COUNTRIES
+
+    path = f"{scratch}/dim"
+    first = spark.createDataFrame([(0, None, None, None, None, None, 1)], DIM_COUNTRIES.schema)
+    sinks.write_table(first, path)
+    positional = spark.createDataFrame([(1, "AA", "Alphaland", None, None, True, 1)], DIM_COUNTRIES.schema)
+    sinks.append_rows(positional, path, DIM_COUNTRIES)
+    listed = spark.createDataFrame([("BB", 2)], "c string, k int")
+    sinks.append_rows(listed, path, DIM_COUNTRIES, ["code", "id"], {"version": 1})
+    rows = sorted((r.id, r.code, r.version) for r in sinks.read_table(spark, path, DIM_COUNTRIES).collect())
+    assert rows == [(0, None, 1), (1, "AA", 1), (2, "BB", 1)]
