@@ -27,8 +27,12 @@ from pyspark.sql import functions as F
 
 from meteoform.session import checkpoint_root, shuffle_partitions
 
-# Rows allowed in a broadcast side; larger sides are joined with a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+# Estimated bytes allowed in a broadcast side; larger sides are joined with a shuffle.
+BROADCAST_MAX_BYTES = 256 << 20
+# Width assumed for a text (or other variable-width) value when estimating a broadcast side.
+TEXT_BYTES = 48
+_FIXED_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "long": 8, "float": 4, "double": 8,
+                "date": 4, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16}
 # Inputs up to this many rows are numbered by one ordered window in a single task.
 SMALL_INPUT_ROWS = 200_000
 
@@ -111,11 +115,19 @@ def with_ordered_ids(df: DataFrame, major: str, minor: str, order: str, column:
     return ranked.join(bounded_broadcast(offsets), [major, minor]).select(*names, ids.alias(column))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes per row: fixed widths for numbers and dates, ``TEXT_BYTES`` per text."""
+    total = 0
+    for field in df.schema.fields:
+        total += _FIXED_BYTES.get(field.dataType.typeName(), TEXT_BYTES)
+    return total + 8
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when rows x estimated row width fit ``max_bytes``.
 
     The count runs once, on the (small, usually persisted) dimension side.  A
     larger side is returned unmarked, and the join falls back to a shuffle join
     that adaptive execution may still convert at run time.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.count() * row_bytes(df) <= max_bytes else df

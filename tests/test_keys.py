@@ -36,3 +36,14 @@ def test_ordered_ids_match_a_sort(spark, rows, start):
         df, "year", "station_id", "date", "id", start).collect())
     want = [(*r, start + i) for i, r in enumerate(sorted(rows))]
     assert got == want
+
+
+def test_broadcast_only_within_the_byte_budget(spark):
+    from meteoform.operators.keys import bounded_broadcast, row_bytes
+
+    small = spark.range(10).selectExpr("id", "cast(id as string) as code")
+    assert row_bytes(small) == 8 + 48 + 8
+    hinted = bounded_broadcast(small)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower()
+    unhinted = bounded_broadcast(small, max_bytes=100)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in unhinted.lower()
