@@ -36,9 +36,7 @@ from meteoform.operators.measures import station_day_measures
 from meteoform.session import checkpoint_root
 from meteoform.spec import (
     DIM_CALENDAR,
-    DIM_COUNTRIES,
     DIM_INVENTORY,
-    DIM_STATES,
     DIM_STATIONS,
     FACT_TEMPERATURES,
     FLAT_TEMPERATURES,
