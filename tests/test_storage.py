@@ -102,3 +102,19 @@ def test_append_by_position_and_by_column_list(spark, scratch):
     sinks.append_rows(listed, path, DIM_COUNTRIES, ["code", "id"], {"version": 1})
     rows = sorted((r.id, r.code, r.version) for r in sinks.read_table(spark, path, DIM_COUNTRIES).collect())
     assert rows == [(0, None, 1), (1, "AA", 1), (2, "BB", 1)]
+
+
+def test_reloading_an_unchanged_year_adds_no_rows(spark, scratch):
+    write_archive(scratch)
+    revised = os.path.join(scratch, "same")
+    os.makedirs(revised)
+    with open(os.path.join(revised, "2021.csv"), "w") as fh:
+        fh.write(Y2021)
+    sources = Sources.from_csv(spark, scratch, YEARS, revised, ["2021"])
+    loader = Loader(Warehouse(sources), f"{scratch}/wh")
+    before = _fact(loader.backfill(sources.raw("readings"), YEARS))
+    after = _fact(loader.reload(sources.raw("reading_revisions")))
+    twice = _fact(loader.reload(sources.raw("reading_revisions")))
+    assert len(after) == len(before) == len(twice) == 12
+    assert sorted(r[1:] for r in after) == sorted(r[1:] for r in before) == sorted(r[1:] for r in twice)
+    assert sorted(r[0] for r in twice if r[2] == "2021") == list(range(24, 35))
