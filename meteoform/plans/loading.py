@@ -15,7 +15,7 @@ resumable and replacing years never deletes the earlier version:
   new ids above the previous maximum.
 * **refresh_mart** rewrites the mart partitions of given years.
 
-The driver only handles bounded lists: the listed years, the years present
+The Spark driver only handles bounded lists: the listed years, the years present
 (one row per year) and the manifests (one row per write).
 """
 
@@ -56,14 +56,14 @@ DEFAULT_YEARS = ["1750"] + [str(y) for y in range(1763, 2022)]
 
 
 def years_present(raw_readings: DataFrame, years: Sequence[str]) -> set[str]:
-    """Which of ``years`` have at least one reading (one row per year reaches the driver)."""
+    """Which of ``years`` have at least one reading (one row per year reaches the Spark driver)."""
     y = file_year("source_file")
     rows = raw_readings.where(y.isin(*years)).select(y.alias("y")).distinct().collect()
     return {r["y"] for r in rows}
 
 
 def file_years(raw_readings: DataFrame) -> list[str]:
-    """The distinct file years of a reading table (one row per year reaches the driver)."""
+    """The distinct file years of a reading table (one row per year reaches the Spark driver)."""
     rows = raw_readings.select(file_year("source_file").alias("y")).distinct().collect()
     return sorted(r["y"] for r in rows if r["y"] is not None)
 

@@ -93,7 +93,7 @@ class YearStore:
     and ``_manifest/`` (JSON rows, appended once per committed write).  The
     current table is, for every year, the folder of the latest manifest row
     that lists it.  The manifest holds one small row per write, so reading it
-    on the driver is bounded by the number of writes.
+    on the Spark driver is bounded by the number of writes.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, year_col: str = "year"):
