@@ -44,7 +44,7 @@ def _ordering(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def with_sequence(df: DataFrame, order_by: Sequence[str | Column], column: str = "id",
-                  start: int = 1, dtype: str = "int") -> DataFrame:
+                  start: int = 1, dtype: str = "int", small_rows: int | None = None) -> DataFrame:
     """Add ``column`` numbering the rows ``start`` .. ``start + N - 1`` in ``order_by`` order.
 
     Rows equal in every ``order_by`` column are interchangeable, so include
@@ -53,7 +53,7 @@ def with_sequence(df: DataFrame, order_by: Sequence[str | Column], column: str =
     """
     spark = df.sparkSession
     names = df.columns
-    if df.count() <= SMALL_INPUT_ROWS:
+    if df.count() <= (SMALL_INPUT_ROWS if small_rows is None else small_rows):
         # Proven small (checked above): one ordered window in one task is cheapest.
         key = (F.lit(start - 1) + F.row_number().over(Window.orderBy(*_ordering(order_by)))).cast(dtype)
         return df.select(*names, key.alias(column))
@@ -79,7 +79,8 @@ def with_sequence(df: DataFrame, order_by: Sequence[str | Column], column: str =
 
 
 def with_ordered_ids(df: DataFrame, major: str, minor: str, order: str, column: str = "id",
-                     start: int = 1, materialize: bool = True) -> DataFrame:
+                     start: int = 1, materialize: bool = True,
+                     broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Add 64-bit ``column`` = ``start`` .. in (major, minor, order) order.
 
     Requires (major, minor, order) to be unique.  Every id of a ``major`` value
@@ -112,7 +113,8 @@ def with_ordered_ids(df: DataFrame, major: str, minor: str, order: str, column:
         major, minor, (F.col("_before_major") + F.col("_before_minor")).alias("_base"))
     ids = (F.lit(start - 1) + F.col("_base") + F.col("_rn")).cast("bigint")
     # One offset per (major, minor) group: broadcast only behind a row check.
-    return ranked.join(bounded_broadcast(offsets), [major, minor]).select(*names, ids.alias(column))
+    return ranked.join(bounded_broadcast(offsets, broadcast_bytes), [major, minor]).select(
+        *names, ids.alias(column))
 
 
 def row_bytes(df: DataFrame) -> int:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from meteoform.operators.keys import with_ordered_ids, with_sequence
 
 
@@ -21,9 +23,11 @@ def test_sequence_splits_a_hot_group_of_copies(spark):
     hot = [("x", 1)] * 300
     rest = [(f"k{i:04d}", i) for i in range(600)]
     df = spark.createDataFrame(hot + rest, "code string, n int").repartition(8)
-    keyed = with_sequence(df, ["code", "n"], "id", start=1)
+    keyed = with_sequence(df, ["code", "n"], "id", start=1, small_rows=0)
     ids = sorted(r.id for r in keyed.collect())
     assert ids == list(range(1, 901))
+    parts = keyed.where("code = 'x'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -47,3 +51,21 @@ def test_broadcast_only_within_the_byte_budget(spark):
     assert "broadcast" in hinted.lower()
     unhinted = bounded_broadcast(small, max_bytes=100)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in unhinted.lower()
+
+
+def test_distributed_sequence_matches_the_window(spark):
+    """The range-partitioned path (used above the small-input limit) numbers the same way."""
+    rows = [(f"k{i % 37:03d}", i % 5) for i in range(500)] + [("hot", 0)] * 200
+    df = spark.createDataFrame(rows, "code string, n int").repartition(6)
+    small = sorted((r.code, r.n, r.id) for r in with_sequence(df, ["code", "n"], "id").collect())
+    wide = sorted((r.code, r.n, r.id) for r in with_sequence(df, ["code", "n"], "id", small_rows=0).collect())
+    assert [r[2] for r in sorted(wide, key=lambda r: r[2])] == list(range(1, 701))
+    assert [r[:2] for r in sorted(wide, key=lambda r: r[2])] == [r[:2] for r in sorted(small, key=lambda r: r[2])]
+
+
+def test_ordered_ids_without_broadcast(spark):
+    rows = [(y, s, d) for y in ("1750", "2021") for s in (3, 1, 2) for d in (20210102, 20210101)]
+    df = spark.createDataFrame(rows, "year string, station_id int, date int")
+    got = sorted((r.year, r.station_id, r.date, r.id) for r in with_ordered_ids(
+        df, "year", "station_id", "date", "id", 5, broadcast_bytes=0).collect())
+    assert got == [(*r, 5 + i) for i, r in enumerate(sorted(rows))]
