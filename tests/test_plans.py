@@ -41,3 +41,11 @@ def test_year_slice_reads_one_partition(spark, small):
     read = loader.fact.read(["2021"]).select(F.input_file_name().alias("f")).distinct().collect()
     assert read and all("/year=2021/" in r.f for r in read)
     assert stored.SLICE_YEAR == "2021"
+
+
+def test_fact_ids_use_no_single_task_window_over_rows(spark, small):
+    text = plan(warehouse(spark, small).fact)
+    assert re.search(r"Exchange rangepartitioning\(year#\d+ ASC NULLS FIRST, station_id#\d+ ASC NULLS FIRST", text)
+    assert re.search(r"row_number\(\) windowspecdefinition\(year#\d+, station_id#\d+, date#\d+ ASC", text)
+    # At most one single-partition exchange: it orders the per-year totals, one row per file year.
+    assert text.count("Exchange SinglePartition") <= 1
