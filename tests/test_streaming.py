@@ -45,3 +45,24 @@ def test_restart_counts_nothing_twice(spark, scratch):
         sd.reading_stream(spark, f"{inbox}/*", spark.createDataFrame(first, schema).schema), root)
     batch = flag_rejections_from(spark.createDataFrame(first + second, schema))
     assert sorted(map(tuple, flags.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_many_small_batches_update_emitted_days(spark, scratch):
+    """One file per micro-batch: later readings raise an emitted day's values, as in the batch job."""
+    schema = ("id string, date int, element string, value int, m_flag string, q_flag string, "
+              "s_flag string, obs_time string, source_file string")
+    files = [
+        [("BBW00000003", 20210101, "TMIN", 60, None, None, "S", None, "2021.csv")],
+        [("BBW00000003", 20210101, "TMAX", 41, None, None, "S", None, "2021.csv"),
+         ("BBW00000003", 20210101, "TMIN", 55, None, None, "S", None, "2021.csv")],
+        [("BBW00000003", 20210101, "TAVG", None, None, None, "S", None, "2021.csv"),
+         ("BBW00000003", 17500101, "TMAX", 3, None, None, "S", None, "2021.csv")],
+    ]
+    inbox = os.path.join(scratch, "inbox")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{inbox}/part-{i}")
+    stream = sd.reading_stream(spark, f"{inbox}/*", spark.createDataFrame(files[0], schema).schema,
+                               max_files_per_trigger=1)
+    days = sorted(map(tuple, sd.stream_station_days(stream, os.path.join(scratch, "state")).collect()))
+    assert days == [("2021", "BBW00000003", 17500101, 3, 3, 3),
+                    ("2021", "BBW00000003", 20210101, 60, 41, 50)]
