@@ -95,3 +95,12 @@ def test_warehouse_from_given_frames(spark, scratch):
     w = golden(spark, scratch)
     frames = {n: w.sources.raw(n) for n in ("stations", "inventory", "states", "countries", "readings")}
     assert Warehouse(Sources(spark, frames=frames)).fact.count() == 12
+
+
+def test_staging_checks_every_column_and_records_nothing(spark, scratch):
+    """obs_time is never read by the fact, yet a five-character time still fails staging."""
+    w = golden(spark, scratch, {"2021.csv": Y2021 + "AAW00000001,20210111,PRCP,3,,,S,07000\n"})
+    loader = Loader(w, f"{scratch}/wh")
+    with pytest.raises(Exception, match="obs_time is wider than 4"):
+        loader.stage(w.sources.raw("readings"), ["1750", "2021"])
+    assert loader.staged.years() == []
