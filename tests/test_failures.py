@@ -104,3 +104,22 @@ def test_staging_checks_every_column_and_records_nothing(spark, scratch):
     with pytest.raises(Exception, match="obs_time is wider than 4"):
         loader.stage(w.sources.raw("readings"), ["1750", "2021"])
     assert loader.staged.years() == []
+
+
+def test_check_reports_count_seeded_violations(spark, scratch):
+    from meteoform.plans import quality
+
+    write_archive(scratch, {
+        "ghcnd-stations.csv": STATIONS + "QQW00000009,1.0,1.0,1.0,,NOWHERE,,,\n",
+        "2021.csv": Y2021 + "AAW00000001,20210110,TMIN,,,,S,\nAAW00000001,20231018,TMAX,4,,,S,\n",
+    })
+    c = quality.Candidates(Sources.from_csv(spark, scratch, ["1750", "2021"]))
+    nulls = {(r.table_name, r.column_name): r.nulls for r in quality.not_null_report(c).collect()}
+    assert len(nulls) == 40
+    assert nulls[("dim_stations", "country_id")] == 1
+    assert nulls[("fact_temperatures", "tmin")] == nulls[("fact_temperatures", "tavg")] == 1
+    assert sum(nulls.values()) == 4
+    orphans = {r.relationship: (r.orphans, r.sample_key) for r in quality.foreign_key_report(c).collect()}
+    assert orphans["fact_temperatures.date -> dim_calendar.id"] == (1, "20231018")
+    assert orphans["fact_temperatures.station_id -> dim_stations.id"] == (0, None)
+    assert quality.station_country_violations(c).first().violations == 1
