@@ -74,7 +74,8 @@ def count_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = rows.withColumn("starts", _repeated_places(F.col("places")))
     names = {"n_words": "n", "word_chars": "chars", "n_symbols": "symbols", "n_dup_lines": "dup"}
     counts = F.struct(*[F.col(c).cast("bigint").alias(name) for name, c in names.items()], _covered_words(F.col("starts")).cast("bigint").alias("n_repeat_words"))
-    return rows.select("_row.*", counts.alias("counts"))
+    # Past an explode, a later filter on the counts cannot make Spark compute them again within each other.
+    return rows.select("_row.*", F.explode_outer(F.array(counts)).alias("counts"))
 
 
 def measures(text_col: str = "text") -> list[Column]:
