@@ -106,9 +106,11 @@ def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     A document fails the fixed rules with fewer than ten words, or if more than
     a fifth of its words are repeated.  It is kept if it passes them and no
-    measure lies above the cut of its language and source.
+    measure lies above the cut of its language and source.  Columns that
+    already have one of the new names are replaced.
     """
     checkpoint_root(docs.sparkSession)
+    docs = docs.drop("counts", "base_failed", "kept")
     cuts = learn_cuts(docs, text_col, lang_col, source_col).checkpoint()
     rows = count_features(docs.select("*", F.struct(*measures(text_col)).alias("_measures")), text_col)
     rows = rows.join(bounded_broadcast(cuts), F.col(lang_col).eqNullSafe(F.col("cut_lang")) & F.col(source_col).eqNullSafe(F.col("cut_source")), "left")
@@ -120,6 +122,12 @@ def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     return rows.select(*docs.columns, "counts", failed.alias("base_failed"), kept.alias("kept"))
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of (text, lang, source, ...) that are kept, with all their columns."""
+    rows = docs.select("text", "lang", "source", F.struct("*").alias("document"))
+    return judge_documents(rows).where("kept").select("document.*")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
     return judge_documents(docs).select("doc_id", "counts.*", "base_failed", "kept")
