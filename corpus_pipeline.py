@@ -13,7 +13,7 @@ from meteoform.llm.line_dedup import drop_later_matches
 from meteoform.llm.ngram_jaccard import ngram_groups
 from meteoform.llm.packing import pack_documents, read_tokenizer
 from meteoform.llm.personal_data import learn_segments, mask_personal_data
-from meteoform.llm.quality import judge_documents
+from meteoform.llm.quality import good_documents
 from meteoform.session import run_folder
 
 
@@ -24,7 +24,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the fixed rules and the cuts of their language and source."""
-    return judge_documents(docs).where("kept").select(docs.columns)
+    return good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
