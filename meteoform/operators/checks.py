@@ -73,7 +73,7 @@ def enforce(report: DataFrame, count_col: str, label_cols: Sequence[str]) -> Non
 
     Reports are small: one row per checked column, key relationship or rule.
     """
-    bad = report.where(F.col(count_col) > 0).select(*label_cols, count_col).limit(50).collect()
+    bad = report.where(F.col(count_col) > 0).select(*label_cols, count_col).collect()
     if bad:
         raise ValueError("load rejected: " + "; ".join(
             " ".join(str(v) for v in row) for row in bad))

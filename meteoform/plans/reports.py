@@ -22,9 +22,8 @@ from meteoform.plans.assembly import Sources, warehouse
 from meteoform.plans.warehouse_sql import with_warehouse
 from meteoform.sources.loads import load_readings
 
-# Relative standard error of the distinct-station sketch: 1%, so the 5% bound
-# holds with a wide margin.
-DISTINCT_RSD = 0.01
+# Size of the distinct-station sketch (binary logarithm): its error stays far below 5% in small groups too.
+DISTINCT_SKETCH_SIZE = 14
 # Quantile sketch accuracy: rank error at most 1/10000 of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -131,7 +130,7 @@ def approx_station_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     view = warehouse(spark, source_dir).view
     return view.groupBy("country", "year_actual").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("station_id", rsd=DISTINCT_RSD).cast("double").alias("estimated_stations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("station_id", DISTINCT_SKETCH_SIZE)).cast("double").alias("estimated_stations"),
     )
 
 

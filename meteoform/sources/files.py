@@ -42,6 +42,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# As many places as the number needs, without an exponent.
+PLAIN_DECIMAL = "0." + "#" * 340
+
 
 def _text_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
@@ -89,8 +92,12 @@ def read_yearly_csv(spark: SparkSession, folder: str, years: list[str]) -> DataF
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headerless CSV files; the folder must not exist yet."""
-    df.write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(path)
+    """Write ``df`` as headerless CSV files; the folder must not exist yet.
+
+    Fractional numbers are written as plain decimals that read back the same.
+    """
+    plain = {f.name: F.call_function("format_number", F.col(f.name), F.lit(PLAIN_DECIMAL)) for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)}
+    df.withColumns(plain).write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -23,7 +23,7 @@ def test_sequence_splits_a_hot_group_of_copies(spark):
     hot = [("x", 1)] * 300
     rest = [(f"k{i:04d}", i) for i in range(600)]
     df = spark.createDataFrame(hot + rest, "code string, n int").repartition(8)
-    keyed = with_sequence(df, ["code", "n"], "id", start=1, small_rows=0)
+    keyed = with_sequence(df, ["code", "n"], "id", start=1)
     ids = sorted(r.id for r in keyed.collect())
     assert ids == list(range(1, 901))
     parts = keyed.where("code = 'x'").select(F.spark_partition_id().alias("p")).distinct().count()
@@ -53,14 +53,11 @@ def test_broadcast_only_within_the_byte_budget(spark):
     assert "broadcast" not in unhinted.lower()
 
 
-def test_distributed_sequence_matches_the_window(spark):
-    """The range-partitioned path (used above the small-input limit) numbers the same way."""
+def test_sequence_matches_a_sort(spark):
     rows = [(f"k{i % 37:03d}", i % 5) for i in range(500)] + [("hot", 0)] * 200
     df = spark.createDataFrame(rows, "code string, n int").repartition(6)
-    small = sorted((r.code, r.n, r.id) for r in with_sequence(df, ["code", "n"], "id").collect())
-    wide = sorted((r.code, r.n, r.id) for r in with_sequence(df, ["code", "n"], "id", small_rows=0).collect())
-    assert [r[2] for r in sorted(wide, key=lambda r: r[2])] == list(range(1, 701))
-    assert [r[:2] for r in sorted(wide, key=lambda r: r[2])] == [r[:2] for r in sorted(small, key=lambda r: r[2])]
+    keyed = sorted((r.id, r.code, r.n) for r in with_sequence(df, ["code", "n"], "id").collect())
+    assert keyed == [(i, *row) for i, row in enumerate(sorted(rows), 1)]
 
 
 def test_ordered_ids_without_broadcast(spark):

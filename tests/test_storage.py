@@ -118,3 +118,13 @@ def test_reloading_an_unchanged_year_adds_no_rows(spark, scratch):
     assert len(after) == len(before) == len(twice) == 12
     assert sorted(r[1:] for r in after) == sorted(r[1:] for r in before) == sorted(r[1:] for r in twice)
     assert sorted(r[0] for r in twice if r[2] == "2021") == list(range(24, 35))
+
+
+def test_csv_writes_plain_decimals(spark, scratch):
+    from meteoform.sources.files import read_written_csv, write_csv
+
+    df = spark.createDataFrame([(1, 0.0005), (2, 12345678.5), (3, -999.9), (4, None), (5, 1e-12)], "id int, x double")
+    write_csv(df.coalesce(1), f"{scratch}/csv")
+    lines = [r.value for r in spark.read.text(f"{scratch}/csv").collect()]
+    assert lines == ["1,0.0005", "2,12345678.5", "3,-999.9", "4,", "5,0.000000000001"]
+    assert sorted(map(tuple, read_written_csv(spark, f"{scratch}/csv", df.schema).collect())) == sorted(map(tuple, df.collect()))
