@@ -5,17 +5,22 @@
    each, in any common order (prefix filter).  Rare n-grams come first, so
    widespread passages seldom lead to a comparison.
 3. The sets under a shared n-gram form a family, named by the least of them.
-   Near copies share most n-grams and so the same few families.
-4. A family's links are found from set relations: the overlaps of one set with
+   Within a family, sets are compared by parity bits, a few hundredths of their
+   size: two sets differ in at least as many n-grams as in bits, so no link is
+   lost.  What these comparisons connect is a cluster, and each set is in one.
+4. A cluster's links are found from set relations: the overlaps of one set with
    all others are derived from those of a very similar set, counting only the
    n-grams in which the two differ, and index lists are cut to the positions
    (by set size) that can still reach the threshold.  Sets already connected
-   need no comparison.  Large families are cut into blocks, and each pair of
-   blocks is compared in a task of its own.
+   need no comparison.
+
+Large families and clusters are cut into blocks, and each pair of blocks is
+compared in a task of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +37,11 @@ PERCENT = 85
 #: Counters of the n-gram frequency table: one byte each in the broadcast, whatever the corpus size.
 TABLE_BITS = 21
 TABLE_PARTS = 64
-#: N-grams that one block of a family holds, apart from a single larger set.
-BLOCK_SHINGLES = 1 << 20
+#: Bytes of parity bits of the smallest sets.
+LEAST_PARITY = 16
+#: Bytes of parity bits that one block of a family or cluster holds, apart from a single larger set.
+FAMILY_BLOCK = 1 << 20
+CLUSTER_BLOCK = 1 << 17
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -83,15 +91,25 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1 if 100 * size >= percent * (size + 1) else 0
 
 
+def parity_bits(own: np.ndarray) -> np.ndarray:
+    """One bit or more for each n-gram of a set, as bytes: whether an odd number of n-grams falls on it.
+
+    Their number is a power of two.  Half as many bits are the two halves' exclusive or.
+    """
+    bits = max(LEAST_PARITY * 8, 1 << (len(own) - 1).bit_length()) if len(own) else LEAST_PARITY * 8
+    return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
+
+
 def _describe(table, width: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = table.value
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, prefixes, parities = [], [], [], []
             for _, own in _sets(batch, width):
                 sizes.append(len(own))
                 weights = own * (own | np.uint64(1))
                 keys.append(np.array([own.sum(dtype=np.uint64), (weights ^ (weights >> np.uint64(31))).sum(dtype=np.uint64)]).tobytes())
+                parities.append(parity_bits(own).tobytes())
                 length = prefix_length(len(own), percent)
                 if length:
                     ranked = (levels[own >> np.uint64(64 - TABLE_BITS)].astype(np.uint64) << np.uint64(55)) | (own & np.uint64((1 << 55) - 1))
@@ -102,27 +120,71 @@ def _describe(table, width: int, percent: int):
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)]), pa.int64())),
-            ], names=["doc_id", "n_shingles", "set_key", "prefix"])
+                pa.array(parities, pa.binary()),
+            ], names=["doc_id", "n_shingles", "set_key", "prefix", "parity"])
     return describe
 
 
 def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by n-gram and set: each set with the first set that has the same n-gram."""
-    gram = pivot = pivot_size = None
+    gram = pivot = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        grams, sets, sizes = (batch[c].to_numpy() for c in ("gram", "set_id", "size"))
+        grams, sets = (batch[c].to_numpy() for c in ("gram", "set_id"))
         new = np.concatenate([[grams[0] != gram], grams[1:] != grams[:-1]])
         start = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
         first = np.where(start >= 0, sets[start], pivot if pivot is not None else 0)
-        first_size = np.where(start >= 0, sizes[start], pivot_size if pivot_size is not None else 0)
-        gram, pivot, pivot_size = grams[-1], first[-1], first_size[-1]
-        members = ~new
-        pairs = np.unique(np.stack([first[members], first_size[members], sets[members], sizes[members]], axis=1), axis=0)
-        pivots = np.unique(pairs[:, :2], axis=0)
-        rows = np.concatenate([pairs, np.concatenate([pivots, pivots], axis=1)])
-        yield pa.RecordBatch.from_arrays([pa.array(rows[:, i]) for i in (0, 2, 3)], names=["family", "set_id", "size"])
+        gram, pivot = grams[-1], first[-1]
+        pairs = np.unique(np.stack([first[~new], sets[~new]], axis=1), axis=0)
+        pivots = np.unique(pairs[:, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([pairs[:, 0], pivots])), pa.array(np.concatenate([pairs[:, 1], pivots]))],
+                                         names=["family", "set_id"])
+
+
+def _in_blocks(members: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """(set_id, keys, low, high) for each pair of blocks of a group in which a set is compared; ``bytes`` measures sets."""
+    shapes = members.groupBy(*keys).agg(F.count("*").alias("members"), F.ceil(F.sum("bytes") / limit).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("own")
+    blocks = members.join(shapes.where("members > 1"), keys).select(
+        "set_id", *keys, own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return blocks.select("set_id", *keys, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def likely_groups(parity: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the number of the first one it is connected with by pairs whose parity bits allow a link."""
+    order = np.argsort(sizes, kind="stable")
+    parity, sizes = parity[order], sizes[order]
+    group = np.full(len(sizes), -1)
+    for first in range(len(sizes)):
+        if group[first] >= 0:
+            continue
+        group[first] = first
+        waiting = [first]
+        while waiting:
+            at = waiting.pop()
+            low = np.searchsorted(100 * sizes, percent * sizes[at])
+            high = np.searchsorted(percent * sizes, 100 * sizes[at], side="right")
+            free = low + np.flatnonzero(group[low:high] < 0)
+            if not len(free):
+                continue
+            differing = np.bitwise_count(parity[free] ^ parity[at]).sum(axis=1, dtype=np.int64)
+            found = free[differing * (100 + percent) <= (sizes[free] + sizes[at]) * (100 - percent)]
+            group[found] = first
+            waiting += found.tolist()
+    result = np.empty(len(sizes), dtype=np.int64)
+    result[order] = order[group]
+    return result
+
+
+def _suspect(percent: int):
+    def suspect(table: pa.Table) -> pa.Table:
+        ids, width = table["set_id"].to_numpy(), table["width"][0].as_py()
+        parity = np.stack([np.bitwise_xor.reduce(np.frombuffer(x.as_py(), dtype=np.uint64).reshape(-1, width // 8), axis=0) for x in table["parity"]])
+        group = likely_groups(parity, table["n_shingles"].to_numpy(), percent)
+        tied = group != np.arange(len(group))
+        return pa.table({"a": ids[tied], "b": ids[group[tied]]})
+    return suspect
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -174,7 +236,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _place(width: int):
-    """One row per block pair that a text belongs to, with its n-gram set."""
+    """One row per pair of blocks that a text belongs to, with its n-gram set."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch["places"].to_pylist()
@@ -182,7 +244,7 @@ def _place(width: int):
             rows, held = [], 0
             for row, own in _sets(batch, width):
                 data = own.tobytes()
-                rows += [(x["family"], x["low"], x["high"], ids[row], data) for x in places[row]]
+                rows += [(x["cluster"], x["low"], x["high"], ids[row], data) for x in places[row]]
                 held += len(data) * len(places[row])
                 if held > 1 << 24:
                     yield _placed(rows)
@@ -194,7 +256,7 @@ def _place(width: int):
 def _placed(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                      names=["family", "low", "high", "set_id", "grams"])
+                                      names=["cluster", "low", "high", "set_id", "grams"])
 
 
 def _link(percent: int):
@@ -221,27 +283,29 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id is not null")
     table = spark.sparkContext.broadcast(ngram_frequencies(docs, width))
     described = docs.mapInArrow(_describe(table, width, percent),
-                                "doc_id bigint, n_shingles bigint, set_key binary, prefix array<bigint>").checkpoint()
+                                "doc_id bigint, n_shingles bigint, set_key binary, prefix array<bigint>, parity binary").checkpoint()
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("set_id"))
     named = described.select("doc_id", "n_shingles", "set_key").join(sets, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")).checkpoint()
 
     first = named.where("doc_id = set_id").select("doc_id")
     grams = described.where(F.size("prefix") > 0).join(first, "doc_id", "left_semi").select(
-        F.explode("prefix").alias("gram"), F.col("doc_id").alias("set_id"), F.col("n_shingles").alias("size"))
+        F.explode("prefix").alias("gram"), F.col("doc_id").alias("set_id"))
     families = (grams.repartition("gram").sortWithinPartitions("gram", "set_id")
-                .mapInArrow(_families, "family bigint, set_id bigint, size bigint").distinct().checkpoint())
-    shapes = families.groupBy("family").agg(
-        F.count("*").alias("members"), F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"),
-        (F.min("size") * 100 >= F.max("size") * percent).alias("even"))
-    # A pair of too different sizes needs no look at its texts.
-    blocks = families.join(shapes.where("members > 2 or even"), "family").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    places = (blocks.select("family", "set_id", "own", other)
-              .groupBy("set_id").agg(F.collect_list(F.struct("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))).alias("places"))
-              .withColumnRenamed("set_id", "doc_id"))
-    links = (docs.join(places, "doc_id").mapInArrow(_place(width), "family bigint, low int, high int, set_id bigint, grams binary")
-             .groupBy("family", "low", "high").applyInArrow(_link(percent), "a bigint, b bigint"))
+                .mapInArrow(_families, "family bigint, set_id bigint").distinct())
+    parities = described.select(F.col("doc_id").alias("set_id"), "n_shingles", "parity", F.length("parity").alias("bytes"))
+    # Sets are compared at the width of the smaller one, so each also stands among the next smaller ones.
+    widths = F.array(*[F.shiftright("bytes", i) for i in range(math.ceil(math.log2(100 / percent)) + 1)])
+    members = (families.join(parities.select("set_id", "bytes"), "set_id")
+               .select("family", "set_id", "bytes", F.explode(widths).alias("width")).where(F.col("width") >= LEAST_PARITY).checkpoint())
+    likely = (_in_blocks(members, ["family", "width"], FAMILY_BLOCK).join(parities, "set_id")
+              .groupBy("family", "width", "low", "high").applyInArrow(_suspect(percent), "a bigint, b bigint"))
+    clusters = (connected_components(likely).select(F.col("vertex").alias("set_id"), F.col("component").alias("cluster"))
+                .join(parities.select("set_id", "bytes"), "set_id"))
+    places = (_in_blocks(clusters, ["cluster"], CLUSTER_BLOCK).groupBy(F.col("set_id").alias("doc_id"))
+              .agg(F.collect_list(F.struct("cluster", "low", "high")).alias("places")))
+    links = (docs.join(places, "doc_id").mapInArrow(_place(width), "cluster bigint, low int, high int, set_id bigint, grams binary")
+             .groupBy("cluster", "low", "high").applyInArrow(_link(percent), "a bigint, b bigint"))
     groups = connected_components(links).select(F.col("vertex").alias("set_id"), "component")
     result = named.join(groups, "set_id", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component_id"))
