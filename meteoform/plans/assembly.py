@@ -122,7 +122,7 @@ class Warehouse:
     # fact, view, mart
     @cached_property
     def keyed_days(self) -> DataFrame:
-        """Filled station-days with their station key, materialized once for the fact and the view."""
+        """Filled station-days with their station key, materialized once for numbering the fact."""
         return wh.materialized(wh.keyed_station_days(self.fact_readings, self.dim_stations))
 
     @cached_property
@@ -131,8 +131,9 @@ class Warehouse:
 
     @cached_property
     def view(self) -> DataFrame:
-        """The flat view over the guarded station-days; it needs no fact ids, so none are computed."""
-        return wh.build_view(wh.guard_fact(self.keyed_days), self.dim_stations, self.dim_calendar,
+        """The flat view over the guarded station-days: lazy, and without fact ids, so filters reach the scan."""
+        days = wh.keyed_station_days(self.fact_readings, self.dim_stations)
+        return wh.build_view(wh.guard_fact(days), self.dim_stations, self.dim_calendar,
                              self.dim_countries)
 
     @cached_property

@@ -1,9 +1,10 @@
 """Jobs for the warehouse's building blocks and tables, each a function of (spark, source folder).
 
 Every job reads the archive's tables from ``source_dir`` (``<name>.parquet``)
-and returns a lazy DataFrame.  Each ``*_SQL`` constant beside a job is an
-independent DuckDB statement of what that job returns, over the raw input
-tables, used by the tests.
+and returns a DataFrame; jobs named for a dimension or the fact store it and
+return what was stored.  Each ``*_SQL`` constant beside a job is an independent
+DuckDB statement of what that job returns, over the raw input tables, used by
+the tests.
 """
 
 from __future__ import annotations
@@ -17,15 +18,24 @@ from meteoform.operators.dimensions import attach_country, attach_inventory, swa
 from meteoform.operators.keys import with_sequence
 from meteoform.plans import warehouse as wh
 from meteoform.plans.assembly import Sources, warehouse
+from meteoform.plans.stored import write_fact_partitioned
 from meteoform.plans.warehouse_sql import with_warehouse
-from meteoform.sources import loads
-from meteoform.spec import STATIONS
+from meteoform.session import run_folder
+from meteoform.sources import loads, sinks
+from meteoform.spec import DIM_CALENDAR, DIM_COUNTRIES, DIM_INVENTORY, DIM_STATES, DIM_STATIONS, STATIONS, TableSpec
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return Sources(spark, source_dir).raw(name)
 
 
+def _stored(table: DataFrame, name: str, spec: TableSpec) -> DataFrame:
+    """Write a table into a new folder and read it back."""
+    path = f"{run_folder(table.sparkSession, name)}/{name}"
+    sinks.write_table(table, path)
+    return sinks.read_table(table.sparkSession, path, spec)
+
+
 # ---------------------------------------------------------------------- loads
 
 LOAD_STATIONS_SQL = with_warehouse("SELECT * FROM l_stations")
@@ -257,13 +267,13 @@ def calendar_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar dimension: 100,001 days x 28 attributes."""
+    """The stored calendar dimension: 100,001 days x 28 attributes, written in key order."""
     check_calendar_serves(spark, source_dir)
-    return wh.build_calendar(spark)
+    return _stored(wh.build_calendar(spark).orderBy("id"), "dim_calendar", DIM_CALENDAR)
 
 
 def sort_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar rows in ascending key order, as they are stored."""
+    """The stored calendar rows in ascending key order."""
     return dim_calendar(spark, source_dir).orderBy("id")
 
 
@@ -277,22 +287,22 @@ DIM_INVENTORY_SQL = with_warehouse("SELECT * FROM dim_inventory")
 
 def dim_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed, versioned countries plus the unknown member 0."""
-    return warehouse(spark, source_dir).dim_countries
+    return _stored(warehouse(spark, source_dir).dim_countries, "dim_countries", DIM_COUNTRIES)
 
 
 def dim_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed, versioned states plus the unknown member 0."""
-    return warehouse(spark, source_dir).dim_states
+    return _stored(warehouse(spark, source_dir).dim_states, "dim_states", DIM_STATES)
 
 
 def dim_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed, versioned stations with their country key, plus the unknown member 0."""
-    return warehouse(spark, source_dir).dim_stations
+    return _stored(warehouse(spark, source_dir).dim_stations, "dim_stations", DIM_STATIONS)
 
 
 def dim_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every station dimension row left-joined to its inventory rows, stamped."""
-    return warehouse(spark, source_dir).dim_inventory
+    return _stored(warehouse(spark, source_dir).dim_inventory, "dim_inventory", DIM_INVENTORY)
 
 
 # ------------------------------------------------------- fact, view and mart
@@ -306,18 +316,19 @@ UNION_BATCHES_SQL = (
 
 
 def fact_temperatures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean daily minimum, maximum and mean per station key, day and file year."""
-    return warehouse(spark, source_dir).fact
+    """Clean daily minimum, maximum and mean per station key, day and file year, stored by year."""
+    return write_fact_partitioned(spark, source_dir)
 
 
 def view_temperatures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flagship flat view: one 16-column row per fact row."""
-    return warehouse(spark, source_dir).view
+    """The flat view, one 16-column row per fact row, which the session then knows as ``view_temperatures``."""
+    warehouse(spark, source_dir).view.createOrReplaceTempView("view_temperatures")
+    return spark.table("view_temperatures")
 
 
 def narrow_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """The view cast to the mart's compact types; out-of-range values raise."""
-    return wh.narrow_types(view_temperatures(spark, source_dir))
+    return wh.narrow_types(warehouse(spark, source_dir).view)
 
 
 def null_to_default(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -146,16 +146,17 @@ def number_fact_rows(keyed: DataFrame, start: int = 1) -> DataFrame:
 def guard_fact(fact: DataFrame, start: dt.date = CALENDAR_START, n_days: int = CALENDAR_DAYS) -> DataFrame:
     """Raise on a NULL measure or a date key the calendar does not hold.
 
-    The calendar is a contiguous day spine, so membership is the arithmetic
-    test of :func:`is_calendar_key` rather than a join.
+    The check selects rows, so it runs whichever columns are read.  The
+    calendar is a contiguous day spine, so membership is the arithmetic test
+    of :func:`is_calendar_key` rather than a join.
     """
     first, last = calendar_keys_range(start, n_days)
+    # Naming the station key keeps the check above the join that drops unknown stations.
+    known = F.col("station_id") >= 0
     missing = F.col("tmin").isNull() | F.col("tmax").isNull() | F.col("tavg").isNull()
-    return fact.withColumns({
-        "tmin": guarded(F.col("tmin"), missing, "fact_temperatures: a station-day has no temperature"),
-        "date": guarded(F.col("date"), ~cal.is_calendar_key(F.col("date"), first, last),
-                        "fact_temperatures: a date is not in the calendar"),
-    })
+    outside = ~cal.is_calendar_key(F.col("date"), first, last)
+    dated = guarded(F.lit(True), known & outside, "fact_temperatures: a date is not in the calendar")
+    return fact.where(guarded(dated, known & missing, "fact_temperatures: a station-day has no temperature"))
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -183,29 +184,27 @@ def build_fact(readings: DataFrame, dim_stations: DataFrame, start_id: int = 1,
 
 # ----------------------------------------------------------------- view, mart
 
+# The flat view, over DataFrames here and over catalog tables once published.
+PLACES_SQL = """
+SELECT station.id AS place, station_id, latitude, longitude, elevation, station.name, country.name AS country
+FROM {stations} AS station JOIN {countries} AS country ON country_id = country.id"""
+VIEW_SQL = f"""
+SELECT {", ".join({"date": "day.date", "station_id": "at.station_id"}.get(c, c) for c in VIEW_TEMPERATURES.names)}
+FROM {{facts}} AS measured
+JOIN {{places}} AS at ON measured.station_id = place
+JOIN {{days}} AS day ON measured.date = day.id"""
+
+
 def build_view(fact: DataFrame, dim_stations: DataFrame, dim_calendar: DataFrame,
                dim_countries: DataFrame) -> DataFrame:
     """The 16-column flat view: fact x stations x calendar, and stations x countries.
 
-    The snowflake arm (stations to countries) is joined first, between two
-    small tables, so the fact meets one broadcast station side and one
-    broadcast calendar side; inner joins make the order irrelevant to the rows.
+    Stations meet their countries first, a join of two small tables, so the
+    fact meets one broadcast side of places and one of days.
     """
-    stations = dim_stations.select(
-        F.col("id").alias("_station_key"), "station_id", "country_id", "latitude", "longitude",
-        "elevation", "name")
-    countries = dim_countries.select(F.col("id").alias("_country_key"), F.col("name").alias("country"))
-    station_side = stations.join(countries, F.col("country_id") == F.col("_country_key"), "inner")
-    calendar = dim_calendar.select(
-        F.col("id").alias("_date_key"), "date", "epoch", "year_actual", "day_of_year",
-        "month_actual", "quarter_actual")
-    facts = fact.select(F.col("station_id").alias("_fact_station"), F.col("date").alias("_fact_date"),
-                        "year", "tmin", "tmax", "tavg")
-    joined = (
-        facts.join(bounded_broadcast(station_side), F.col("_fact_station") == F.col("_station_key"), "inner")
-        .join(bounded_broadcast(calendar), F.col("_fact_date") == F.col("_date_key"), "inner")
-    )
-    return joined.select(*VIEW_TEMPERATURES.names)
+    spark = fact.sparkSession
+    places = spark.sql(PLACES_SQL, stations=dim_stations, countries=dim_countries)
+    return spark.sql(VIEW_SQL, facts=fact, places=bounded_broadcast(places), days=bounded_broadcast(dim_calendar))
 
 
 def narrow_types(view: DataFrame) -> DataFrame:

@@ -80,6 +80,7 @@ _MANIFEST_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("folder", T.StringType()),
     T.StructField("years", T.ArrayType(T.StringType())),
+    T.StructField("empty_years", T.ArrayType(T.StringType())),
     T.StructField("rows", T.LongType()),
     T.StructField("max_id", T.LongType()),
     T.StructField("written_at", T.StringType()),
@@ -117,12 +118,12 @@ class YearStore:
             self._entries = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
         return list(self._entries)
 
-    def current(self) -> dict[str, str]:
-        """Year -> folder currently holding it."""
-        owned: dict[str, str] = {}
+    def current(self) -> dict[str, str | None]:
+        """Year -> folder currently holding it; None for a loaded year that has no rows."""
+        owned: dict[str, str | None] = {}
         for e in self.entries():
-            for y in e["years"]:
-                owned[y] = e["folder"]
+            owned.update(dict.fromkeys(e["years"], e["folder"]))
+            owned.update(dict.fromkeys(e["empty_years"] or []))
         return owned
 
     def years(self) -> list[str]:
@@ -133,9 +134,12 @@ class YearStore:
         return max((e["max_id"] or 0 for e in self.entries()), default=0)
 
     def write(self, df: DataFrame, label: str, id_col: str | None = None, sort_by: Sequence[str] | None = None,
-              spread_by: Sequence[str] = (), ranged: bool = False) -> dict:
+              spread_by: Sequence[str] = (), ranged: bool = False, years: Iterable[str] = ()) -> dict:
         """Write ``df`` (all its years) to a new folder and record it; returns the manifest row.
 
+        ``years`` are those that the write stands for.  One without rows in
+        ``df`` is recorded as empty, so it counts as loaded and replaces what
+        an earlier write held for it.
         ``ranged`` says ``df`` already arrives range-partitioned on the year and
         ``sort_by``, so each task only sorts its own rows.  The rows are
         validated by the write itself (guards raise inside it); only a
@@ -153,11 +157,13 @@ class YearStore:
         if id_col:
             aggs.append(F.max(id_col).alias("max_id"))
         per_year = written.groupBy(self.year_col).agg(*aggs).collect()  # one row per year
+        filled = {str(r[self.year_col]) for r in per_year}
         entry = {
             "seq": len(self.entries()) + 1,
             "label": label,
             "folder": folder,
-            "years": sorted(str(r[self.year_col]) for r in per_year),
+            "years": sorted(filled),
+            "empty_years": sorted(set(years) - filled),
             "rows": int(sum(r["rows"] for r in per_year)),
             "max_id": int(max((r["max_id"] or 0 for r in per_year), default=0)) if id_col else None,
             "written_at": dt.datetime.now(dt.timezone.utc).isoformat(),
@@ -172,7 +178,7 @@ class YearStore:
         wanted = set(years) if years is not None else None
         by_folder: dict[str, list[str]] = {}
         for y, folder in sorted(self.current().items()):
-            if wanted is None or y in wanted:
+            if folder and (wanted is None or y in wanted):
                 by_folder.setdefault(folder, []).append(y)
         parts = [
             read_table(self.spark, folder, self.spec).where(self._year_in(ys))
@@ -193,7 +199,7 @@ class YearStore:
 
     def partition_locations(self) -> dict[str, str]:
         """Year -> the partition folder holding it (for registering in a catalog)."""
-        return {y: f"{folder}/{self.year_col}={y}" for y, folder in self.current().items()}
+        return {y: f"{folder}/{self.year_col}={y}" for y, folder in self.current().items() if folder}
 
 
 # ------------------------------------------------------------------- catalog
@@ -223,7 +229,3 @@ def register_table(spark: SparkSession, name: str, spec: TableSpec, location: st
 
 def register_view(spark: SparkSession, name: str, select_sql: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
-
-
-def new_folder(root: str, label: str) -> str:
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -42,5 +42,7 @@ def test_failed_build_publishes_nothing(spark, scratch):
     before = spark.catalog.tableExists("dwh.dim_stations") and spark.table("dwh.dim_stations").inputFiles()
     with pytest.raises(Exception, match="matches no country"):
         build.run(YEARS)
+    with pytest.raises(RuntimeError, match="not passed"):
+        build.publish()
     after = spark.catalog.tableExists("dwh.dim_stations") and spark.table("dwh.dim_stations").inputFiles()
     assert before == after

@@ -23,6 +23,14 @@ def test_station_day_without_temperature_fails(spark, scratch):
     w = golden(spark, scratch, {"2021.csv": Y2021 + "AAW00000001,20210110,TMIN,,,,S,\n"})
     with pytest.raises(Exception, match="no temperature"):
         w.fact.collect()
+    for unrelated in (w.view.select("country"), w.view.groupBy("year").count()):
+        with pytest.raises(Exception, match="no temperature"):
+            unrelated.collect()
+
+
+def test_unknown_station_without_temperature_is_dropped(spark, scratch):
+    w = golden(spark, scratch, {"2021.csv": Y2021 + "AAW99999999,20210110,TMIN,,,,S,\n"})
+    assert w.view.count() == w.fact.count() == 12
 
 
 @pytest.mark.parametrize("date", ["20210230", "20231018"])

@@ -26,6 +26,13 @@ def test_view_has_no_python_and_broadcasts_dimensions(spark, small):
             assert "[year" in line and "station_id" in line, line
 
 
+def test_a_year_of_the_view_is_chosen_before_the_pivot(spark, small):
+    view = warehouse(spark, small).view.where("year = '2021'").select("tmax")
+    text = view._jdf.queryExecution().optimizedPlan().toString()
+    below_pivot = text[text.index("Aggregate"):]
+    assert "2021" in below_pivot and "source_file" in below_pivot
+
+
 def test_quality_filter_reaches_the_scan(spark, small):
     w = warehouse(spark, small)
     text = plan(wh.keyed_station_days(w.fact_readings, w.dim_stations))

@@ -128,3 +128,25 @@ def test_csv_writes_plain_decimals(spark, scratch):
     lines = [r.value for r in spark.read.text(f"{scratch}/csv").collect()]
     assert lines == ["1,0.0005", "2,12345678.5", "3,-999.9", "4,", "5,0.000000000001"]
     assert sorted(map(tuple, read_written_csv(spark, f"{scratch}/csv", df.schema).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_a_year_whose_readings_are_all_flagged_counts_as_loaded(spark, scratch):
+    write_archive(scratch)
+    revised = os.path.join(scratch, "flagged")
+    os.makedirs(revised)
+    with open(os.path.join(revised, "2021.csv"), "w") as fh:
+        fh.write("AAW00000001,20210101,TMIN,10,,X,S,0700\n")
+    sources = Sources.from_csv(spark, scratch, YEARS, revised, ["2021"])
+    loader = Loader(Warehouse(sources), f"{scratch}/wh")
+    loader.backfill(sources.raw("readings"), YEARS)
+    loader.write_mart()
+    assert {r.year for r in loader.reload(sources.raw("reading_revisions")).collect()} == {"1750"}
+    assert {r.year for r in loader.refresh_mart(["2021"]).collect()} == {1750}
+
+    only_flagged = Loader(Warehouse(sources), f"{scratch}/other")
+    raw = sources.raw("readings").where("source_file like '%1750.csv'").union(sources.raw("reading_revisions"))
+    first = _fact(only_flagged.backfill(raw, YEARS))
+    assert _fact(only_flagged.backfill(raw, YEARS)) == first
+    assert [r[0] for r in first] == list(range(1, len(first) + 1))
+    with pytest.raises(ValueError, match="already loaded"):
+        only_flagged.append(raw, ["2021"])
