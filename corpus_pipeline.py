@@ -16,6 +16,10 @@ from meteoform.llm.personal_data import learn_segments, mask_personal_data
 from meteoform.llm.quality import good_documents
 from meteoform.session import run_folder
 
+#: Documents are near copies if they share this percentage of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def _with_length(docs: DataFrame) -> DataFrame:
     """n_chars follows the changed text."""
@@ -34,7 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    first = ngram_groups(docs).where("doc_id = component_id").select("doc_id")
+    first = ngram_groups(docs, width=COPY_WORDS, percent=COPY_PERCENT).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 

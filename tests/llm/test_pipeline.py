@@ -23,3 +23,14 @@ def test_stages_keep_the_columns_and_do_their_work(spark, odd, scratch):
         assert docs.where(F.length("text") != F.col("n_chars")).count() == 0
         if name == "personal_data":
             assert not any(match_patterns(r.text or "") for r in docs.collect())
+
+
+def test_near_copies_share_four_fifths_of_their_five_word_runs(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 100 runs each.  Six changed words in a row touch ten of them, which leaves 90 of 110; eight leave 88 of 112.
+    close = [word if i not in range(30, 36) else f"changed{i}" for i, word in enumerate(words)]
+    far = [word if i not in range(60, 68) else f"other{i}" for i, word in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(close)), (3, " ".join(far))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert {r.doc_id for r in left.collect()} == {1, 3}
