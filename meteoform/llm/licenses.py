@@ -1,11 +1,12 @@
 """License scans: exact phrases, and text blocks that contain most of a license notice.
 
-The second part is a set-similarity join of text lines with notice templates.
-Template words are ordered by their frequency in the corpus.  A line that has
-the required share of a template's words has at least one of the template's
-few rarest ones (prefix filter), at least as many words as required (length
-filter), and enough template words from the first one found onwards (positional
-filter); lines that pass are verified word by word.
+The second part is a set-similarity join of text blocks with notice templates.
+A block is a run of words somewhat longer than the template, across line
+breaks.  Template words are ordered by their frequency in the corpus.  A text
+that has such a block has at least one of the template's few rarest words
+(prefix filter), at least as many words as required (length filter), and enough
+template words from the first one found onwards (positional filter); in texts
+that pass, the blocks are verified word by word.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meteoform.llm.words import NOT_ALPHANUMERIC, hash_words, slices
@@ -25,13 +25,14 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Usual one-line notices and the label of each.
+#: Usual notices and the label of each.
 TEMPLATES = {
     "Released under the MIT License": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
     "Licensed under the Apache License, Version 2.0": "apache-2",
     "This work is licensed under the GNU General Public License, version 3": "gpl-3",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
     "This library is free software under the terms of the GNU Lesser General Public License": "lgpl",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl-2",
@@ -40,7 +41,11 @@ TEMPLATES = {
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
     "All rights reserved": "all-rights-reserved",
 }
-#: Share of a template's distinct words that a line must have.
+#: Words that tell licenses apart: a block must have those of its template.
+NAMES = "mit apache 2 gnu general 3 lesser mozilla attribution cc nc noncommercial"
+#: Words that make another license of one: a block must not have them unless its template does.
+QUALIFIERS = "lesser affero nc noncommercial sharealike noderivatives noderivs"
+#: Share of a template's distinct words that a block must have, and of the block's words that the template fills.
 CONTAINMENT = 0.8
 
 SCHEMA = ("doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
@@ -72,34 +77,65 @@ def count_words(docs: DataFrame, words: np.ndarray) -> np.ndarray:
 class TemplateIndex:
     """The templates' words, rarest first, and their prefixes."""
 
-    def __init__(self, sets: list[np.ndarray], labels: list[str], words: np.ndarray, counts: np.ndarray, share: float):
+    def __init__(self, templates: list[np.ndarray], labels: list[str], words: np.ndarray, counts: np.ndarray, share: float):
         rank = np.empty(len(words), dtype=np.int64)
         rank[np.lexsort((words, counts))] = np.arange(len(words))
         self.words, self.rank, self.labels = words, rank, labels
-        self.sets = [np.sort(rank[np.searchsorted(words, own)]) for own in sets]
-        self.least = [math.ceil(share * len(own) - 1e-9) for own in sets]
+        self.sets = [np.unique(rank[np.searchsorted(words, own)]) for own in templates]
+        self.spans = [math.ceil(len(own) / share - 1e-9) for own in templates]
+        self.least = [math.ceil(share * len(own) - 1e-9) for own in self.sets]
         self.prefixes = [own[:len(own) - least + 1] for own, least in zip(self.sets, self.least)]
+        names, qualifiers = (rank[np.searchsorted(words, own)] for own in _hashes([NAMES, QUALIFIERS]))
+        self.names = [np.intersect1d(own, names) for own in self.sets]
+        self.barred = [np.setdiff1d(qualifiers, own) for own in self.sets]
         self.leading = np.zeros(len(words), dtype=bool)
         self.leading[np.concatenate(self.prefixes)] = True
 
     def search(self, found: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(line, template, containment) for each line whose words, found[first[i]:first[i+1]], meet the threshold."""
+        """(text, template, containment) for each text whose words, found[first[i]:first[i+1]], have a block that meets the threshold."""
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
         known = np.flatnonzero(self.words[at] == found)
         ranks = self.rank[at[known]]
-        lines = np.searchsorted(first, known[self.leading[ranks]], side="right") - 1
-        for line in np.unique(lines).tolist():
-            inside = slice(*np.searchsorted(known, first[line:line + 2]))
-            own = np.unique(ranks[inside])
+        texts = np.searchsorted(first, known[self.leading[ranks]], side="right") - 1
+        for text in np.unique(texts).tolist():
+            inside = slice(*np.searchsorted(known, first[text:text + 2]))
+            has = np.zeros(len(self.words), dtype=bool)
+            has[ranks[inside]] = True
             for i, (words, least, prefix) in enumerate(zip(self.sets, self.least, self.prefixes)):
-                if first[line + 1] - first[line] < least:
+                if first[text + 1] - first[text] < least or not has[self.names[i]].all():
                     continue
-                start = np.flatnonzero(np.isin(prefix, own, assume_unique=True))
-                if not len(start) or len(words) - start[0] < least:
+                start = np.flatnonzero(has[prefix])
+                if not len(start) or has[words[start[0]:]].sum() < least:
                     continue
-                shared = np.isin(words[start[0]:], own, assume_unique=True).sum()
+                shared = self._most_shared(i, known[inside], ranks[inside])
                 if shared >= least:
-                    yield line, i, shared / len(words)
+                    yield text, i, shared / len(words)
+
+    def _most_shared(self, i: int, places: np.ndarray, ranks: np.ndarray) -> int:
+        """The most distinct words of template i in one block that has its names and no barred word; 0 if there is none."""
+        kind = np.zeros(len(self.words), dtype=np.int8)
+        kind[self.sets[i]], kind[self.names[i]], kind[self.barred[i]] = 1, 2, -1
+        used = kind[ranks] != 0
+        places, ranks = places[used], ranks[used]
+        kinds = kind[ranks]
+        # Where the same word stood before: a block counts a word only if that lies outside.
+        order = np.argsort(ranks, kind="stable")
+        before = np.full(len(ranks), -1)
+        same = ranks[order[1:]] == ranks[order[:-1]]
+        before[order[1:][same]] = order[:-1][same]
+        starts = np.arange(len(places))
+        shared, names, open_ = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64), np.ones(len(places), bool)
+        most = 0
+        for step in range(self.spans[i]):
+            at = np.minimum(starts + step, len(places) - 1)
+            open_ &= (starts + step < len(places)) & (places[at] - places < self.spans[i]) & (kinds[at] >= 0)
+            if not open_.any():
+                break
+            new = open_ & (before[at] < starts)
+            shared += new
+            names += new & (kinds[at] == 2)
+            most = max(most, int(shared[names == len(self.names[i])].max(initial=0)))
+        return most
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES,
@@ -108,22 +144,19 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Words are runs of digits, letters and non-ASCII characters, A-Z
     lower-cased; places are word positions from 0.  base_labels has the
-    phrases' labels, labels the templates' too, both sorted.  score is the best
+    phrases' labels, labels the templates' too, both sorted.  Line breaks do not matter.  score is the best
     containment found, 1 for a phrase, else 0.  A null text counts as empty.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     searched = list(zip(_hashes(phrases), phrases.values()))
-    sets = [np.unique(x) for x in _hashes(templates)]
-    words = np.unique(np.concatenate(sets))
-    index = TemplateIndex(sets, list(templates.values()), words, count_words(docs, words), share)
+    notices = _hashes(templates)
+    words = np.unique(np.concatenate([*notices, *_hashes([NAMES, QUALIFIERS])]))
+    index = TemplateIndex(notices, list(templates.values()), words, count_words(docs, words), share)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                lines = pc.split_pattern(pc.fill_null(part["text"], ""), "\n")
-                found, first = hash_words(lines.flatten(), NOT_ALPHANUMERIC)
-                line_range = lines.offsets.to_numpy() - lines.offsets[0].as_py()
-                begin = first[line_range]
+                found, begin = hash_words(part["text"], NOT_ALPHANUMERIC)
                 places, base, labels = [[] for _ in range(len(part))], [set() for _ in range(len(part))], [set() for _ in range(len(part))]
                 score = np.zeros(len(part))
                 for phrase, label in searched:
@@ -136,8 +169,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                             places[d].append(place - int(begin[d]))
                             base[d].add(label)
                             score[d] = 1.0
-                for line, i, contained in index.search(found, first):
-                    d = int(np.searchsorted(line_range, line, side="right")) - 1
+                for d, i, contained in index.search(found, begin):
                     labels[d].add(index.labels[i])
                     score[d] = max(score[d], contained)
                 yield pa.RecordBatch.from_arrays([
