@@ -2,8 +2,9 @@
 
 How many symbols or capitals are usual depends on the language and the source.
 So each measure is sketched per language and source, the sketches of a
-language are merged, and a document goes if it stands far above the upper
-quartile of its kind.
+language are merged with even weights, and a document goes if it stands far
+above the upper quartile of its kind.  A source with much junk would raise its
+own cut, so its language bounds it.
 """
 
 from __future__ import annotations
@@ -16,8 +17,12 @@ from meteoform.session import checkpoint_root
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 5
-#: Sources with fewer documents in a language take the cuts of the whole language.
-LEAST_DOCUMENTS = 200
+#: With so many documents in a language, a source's own cut weighs as much as that of the language.
+EVEN_DOCUMENTS = 200
+#: Evenly spaced quantiles by which a source counts in its language, whatever its size.
+POINTS = 64
+#: The share of a source's documents, at least, that is taken to be free of junk: the highest of them shows its usual level.
+CLEAN = 0.1
 #: A cut lies this many interquartile ranges above the upper quartile, plus this slack for each measure.
 RANGES = 3.0
 SLACK = {"symbol_share": 0.03, "capital_share": 0.1}
@@ -86,17 +91,34 @@ def measures(text_col: str = "text") -> list[Column]:
             F.when(length > 0, 1 - F.length(F.regexp_replace(text, r"\p{Lu}+", "")) / length).alias("capital_share")]
 
 
+def _quantile(sketch: Column, rank: Column) -> Column:
+    """The value at a rank, or an array for an array of ranks; null for an empty sketch."""
+    return F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, rank))
+
+
 def learn_cuts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Per language and source (null is a value of its own): the cut of each measure."""
     rows = docs.select(F.col(lang_col).alias("cut_lang"), F.col(source_col).alias("cut_source"), *measures(text_col))
     sketches = rows.groupBy("cut_lang", "cut_source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in SLACK])
-    merged = sketches.groupBy("cut_lang").agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in SLACK])
+    ranks = F.array(*[F.lit((i + 0.5) / POINTS) for i in range(POINTS)])
+    points = [_quantile(F.col(name), ranks).alias(name) for name in SLACK]
+    # A source with fewer documents than points has one point for each, spread over the ranks.
+    even = sketches.select("cut_lang", "n", F.posexplode(F.arrays_zip(*points)).alias("at", "point")).where(
+        F.floor((F.col("at") + 1) * F.least("n", F.lit(POINTS)) / POINTS) > F.floor(F.col("at") * F.least("n", F.lit(POINTS)) / POINTS))
+    merged = even.groupBy("cut_lang").agg(*[F.kll_sketch_agg_double(f"point.{name}").alias(f"all_{name}") for name in SLACK])
     both = sketches.join(merged.withColumnRenamed("cut_lang", "all_lang"), F.col("cut_lang").eqNullSafe(F.col("all_lang")))
 
+    def usual(sketch: Column, name: str) -> Column:
+        low, high = (_quantile(sketch, F.lit(q)) for q in (0.25, 0.75))
+        return high + RANGES * (high - low) + SLACK[name]
+
     def cut(name: str) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75))
-        return (high + RANGES * (high - low) + SLACK[name]).alias(f"cut_{name}")
+        own, whole = F.col(name), F.col(f"all_{name}")
+        weight = F.col("n") / (F.col("n") + EVEN_DOCUMENTS)
+        # A source whose cleanest documents stand higher than usual is of another kind, up to a limit.
+        lift = F.least(F.greatest(_quantile(own, F.lit(CLEAN)) - _quantile(whole, F.lit(CLEAN)), F.lit(0.0)), F.lit(SLACK[name]))
+        bound = usual(whole, name) + (1 + RANGES) * lift
+        return F.least(weight * usual(own, name) + (1 - weight) * usual(whole, name), bound).alias(f"cut_{name}")
 
     return both.select("cut_lang", "cut_source", *map(cut, SLACK))
 
