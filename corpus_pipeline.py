@@ -14,7 +14,7 @@ from meteoform.llm.ngram_jaccard import ngram_groups
 from meteoform.llm.packing import pack_documents, read_tokenizer
 from meteoform.llm.personal_data import learn_segments, mask_personal_data
 from meteoform.llm.quality import good_documents
-from meteoform.session import run_folder
+from meteoform.session import checkpoint_root, run_folder
 
 #: Documents are near copies if they share this percentage of their runs of so many words.
 COPY_WORDS = 5
@@ -37,9 +37,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    first = ngram_groups(docs, width=COPY_WORDS, percent=COPY_PERCENT).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The first document of each group of near copies, by id; rows without an id come last.
+
+    Rows with the same id and text count as one document, rows with the same id
+    and different texts as several.
+    """
+    checkpoint_root(spark)
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    repeated = rows.groupBy("_row").count().where("count > 1").select("_row").checkpoint()
+    if not repeated.isEmpty():
+        again = rows.join(repeated, "_row", "left_semi").dropDuplicates(["doc_id", "text"])
+        rows = rows.join(repeated, "_row", "left_anti").unionByName(again)
+    groups = ngram_groups(rows, "_row", width=COPY_WORDS, percent=COPY_PERCENT).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mask_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,3 +34,12 @@ def test_near_copies_share_four_fifths_of_their_five_word_runs(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert {r.doc_id for r in left.collect()} == {1, 3}
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_go(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcde"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (3, texts[0]), (None, texts[3]), (None, texts[4]), (None, texts[4]), (None, texts[1]), (4, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    expected = [(1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[4]), (4, None), (None, None)]
+    assert sorted(left, key=str) == sorted(expected, key=str)
