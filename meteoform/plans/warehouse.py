@@ -108,18 +108,23 @@ def station_candidates(stations: DataFrame, dim_countries: DataFrame) -> DataFra
     )
 
 
+def placed_stations(stations: DataFrame, dim_countries: DataFrame) -> DataFrame:
+    """Stations with the key of their country; one whose code prefix matches no country raises.
+
+    Row 0 of the countries is never used as a fallback.
+    """
+    rows = station_candidates(stations, dim_countries)
+    return rows.withColumn("country_id", guarded(
+        F.col("country_id"), F.col("country_id").isNull(), "dim_stations: a station code matches no country"))
+
+
 def build_dim_stations(spark: SparkSession, stations: DataFrame, dim_countries: DataFrame,
                        strict: bool = True) -> DataFrame:
     """Keyed, versioned stations carrying their country key, with row 0.
 
-    With ``strict``, a station whose code prefix matches no country raises:
-    row 0 is never used as a fallback.
+    With ``strict``, a station without a country raises.
     """
-    rows = station_candidates(stations, dim_countries)
-    if strict:
-        rows = rows.withColumn("country_id", guarded(
-            F.col("country_id"), F.col("country_id").isNull(),
-            "dim_stations: a station code matches no country"))
+    rows = (placed_stations if strict else station_candidates)(stations, dim_countries)
     keyed = with_sequence(rows, STATION_ORDER, "id")
     members = with_validity(keyed).select(*DIM_STATIONS.names)
     return unknown_member(spark, DIM_STATIONS, {"country_id": 0}).unionByName(members)

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-INPUTS = ("countries", "states", "stations", "inventory", "readings", "reading_revisions")
+INPUTS = ("countries", "states", "stations", "station_revisions", "inventory", "readings", "reading_revisions")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
