@@ -26,6 +26,9 @@ DOUBTFUL = 100
 # A warm spell: at least so many days in a row, each this much above the month's average.
 SPELL_DAYS = 6
 SPELL_EXCESS = 50
+# The growing season begins with so many days in a row above this temperature, and ends with as many below it.
+SEASON_DAYS = 6
+SEASON_LIMIT = 50
 
 
 # ------------------------------------------------------------------ grid cells
@@ -145,6 +148,39 @@ def warm_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     return spells.where(F.col("days") >= SPELL_DAYS).drop("run")
 
 
+def growing_seasons(days: DataFrame) -> DataFrame:
+    """(station_id, year_actual, growing_season): the length of each season that has a start.
+
+    ``days`` holds (station_id, date, latitude, tavg).  Seasons follow the
+    calendar year, south of the equator the year from July to June.  Runs of
+    warm and cold days are found within a season, which bounds every group.
+    """
+    south = F.col("latitude") < 0
+    year = F.when(south & (F.month("date") < 7), F.year("date") - 1).otherwise(F.year("date"))
+    days = days.where(F.col("tavg") != SEASON_LIMIT).select("station_id", "date", south.alias("south"), year.alias("year_actual"), (F.col("tavg") > SEASON_LIMIT).alias("warm"))
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy("station_id", "year_actual", "warm").orderBy("date")))
+    runs = days.withColumn("run", run).groupBy("station_id", "south", "year_actual", "warm", "run").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    middle = F.when(F.col("south"), F.make_date(F.col("year_actual") + 1, F.lit(1), F.lit(1))).otherwise(F.make_date("year_actual", F.lit(7), F.lit(1)))
+    # A cold run counts from the middle of the season on.
+    runs = runs.withColumn("first", F.when(F.col("warm"), F.col("first")).otherwise(F.greatest("first", middle)))
+    runs = runs.where(F.datediff("last", "first") >= SEASON_DAYS - 1)
+    seasons = runs.groupBy("station_id", "south", "year_actual").agg(
+        F.min(F.when(F.col("warm"), F.col("first"))).alias("start"), F.sort_array(F.collect_list(F.when(~F.col("warm"), F.col("first")))).alias("cold")).where("start is not null")
+    end = F.coalesce(F.get(F.filter("cold", lambda first: first > F.col("start")), F.lit(0)), F.add_months(middle, 6))
+    return seasons.select("station_id", "year_actual", F.datediff(end, "start").alias("growing_season"))
+
+
+def climate_indices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and year: frost, ice and summer days, tropical nights and the length of the growing season."""
+    view = warehouse(spark, source_dir).view
+    days = view.groupBy("station_id", "date").agg(
+        F.min("tmin").alias("tmin"), F.max("tmax").alias("tmax"), F.avg("tavg").alias("tavg"), F.min("latitude").alias("latitude"))
+    counts = days.groupBy("station_id", F.year("date").alias("year_actual")).agg(
+        F.count("*").alias("days"), F.count_if(F.col("tmin") < 0).alias("frost_days"), F.count_if(F.col("tmax") < 0).alias("ice_days"),
+        F.count_if(F.col("tmax") > 250).alias("summer_days"), F.count_if(F.col("tmin") > 200).alias("tropical_nights"))
+    return counts.join(growing_seasons(days), ["station_id", "year_actual"], "left").fillna(0, ["growing_season"])
+
+
 # ---------------------------------------------------------------------- network
 
 def station_network_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,6 +255,27 @@ warm AS (
 ),
 runs AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY date) AS INTEGER) AS run FROM warm)""")
 
+CLIMATE_INDICES_SQL = with_warehouse(
+    "SELECT station_id, CAST(year(date) AS INTEGER) AS year_actual, count(*) AS days, count(*) FILTER (WHERE tmin < 0) AS frost_days, "
+    "count(*) FILTER (WHERE tmax < 0) AS ice_days, count(*) FILTER (WHERE tmax > 250) AS summer_days, count(*) FILTER (WHERE tmin > 200) AS tropical_nights, "
+    "CAST(coalesce(any_value(length), 0) AS INTEGER) AS growing_season "
+    "FROM daily d LEFT JOIN lengths l ON l.id = d.station_id AND l.season = year(d.date) GROUP BY 1, 2",
+    """
+daily AS (SELECT station_id, date, min(tmin) AS tmin, max(tmax) AS tmax, avg(tavg) AS tavg, min(latitude) < 0 AS south FROM view_temperatures GROUP BY ALL),
+seasonal AS (SELECT station_id AS id, date, tavg, year(CASE WHEN south THEN date - INTERVAL 6 MONTH ELSE date END) AS season,
+                    CASE WHEN south THEN make_date(year(date - INTERVAL 6 MONTH) + 1, 1, 1) ELSE make_date(year(date), 7, 1) END AS middle FROM daily),
+-- Six days in a row, seen from the first of them.
+sixes AS (
+    SELECT id, date, season, middle, min(tavg) OVER w > 50 AS warm, max(tavg) OVER w < 50 AS cold
+    FROM seasonal WINDOW w AS (PARTITION BY id, season ORDER BY date RANGE BETWEEN CURRENT ROW AND INTERVAL 5 DAY FOLLOWING)
+    QUALIFY count(*) OVER w = 6
+),
+starts AS (SELECT id, season, middle, min(date) AS start FROM sixes WHERE warm GROUP BY ALL),
+lengths AS (
+    SELECT s.id, s.season, coalesce(min(c.date), CAST(any_value(s.middle) + INTERVAL 6 MONTH AS DATE)) - any_value(s.start) AS length
+    FROM starts s LEFT JOIN sixes c ON c.id = s.id AND c.season = s.season AND c.cold AND c.date > s.start AND c.date >= c.middle GROUP BY ALL
+)""")
+
 STATION_NETWORK_SUMMARY_SQL = """
 WITH listed AS (SELECT DISTINCT rtrim(id, ' ') AS id FROM stations),
 seen AS (SELECT rtrim(id, ' ') AS id, min(date) // 10000 AS a, max(date) // 10000 AS b FROM readings GROUP BY 1)

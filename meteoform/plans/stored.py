@@ -172,7 +172,7 @@ def publish_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- reference SQL
 
-_REVISED_CTES = r"""
+REVISED_CTES = r"""
 l_revisions AS (
     SELECT rtrim(id, ' ') AS id, date, rtrim(element, ' ') AS element, value,
            rtrim(m_flag, ' ') AS m_flag, rtrim(q_flag, ' ') AS q_flag, rtrim(s_flag, ' ') AS s_flag,
@@ -197,14 +197,14 @@ reload_fact AS (
 ),""" + star_sql("reload_fact", "reload_")
 
 STAGE_READINGS_SQL = with_warehouse("SELECT * FROM l_readings")
-RESTAGE_YEAR_SQL = with_warehouse("SELECT * FROM restaged", _REVISED_CTES)
+RESTAGE_YEAR_SQL = with_warehouse("SELECT * FROM restaged", REVISED_CTES)
 WRITE_FACT_PARTITIONED_SQL = with_warehouse("SELECT * FROM fact_temperatures")
 BACKFILL_YEARS_SQL = WRITE_FACT_PARTITIONED_SQL
 APPEND_YEARS_SQL = WRITE_FACT_PARTITIONED_SQL
-RELOAD_YEARS_SQL = with_warehouse("SELECT * FROM reload_fact", _REVISED_CTES)
+RELOAD_YEARS_SQL = with_warehouse("SELECT * FROM reload_fact", REVISED_CTES)
 WRITE_MART_SORTED_SQL = with_warehouse("SELECT * FROM flat_temperatures")
 FLAT_TEMPERATURES_SQL = WRITE_MART_SORTED_SQL
-REFRESH_MART_YEARS_SQL = with_warehouse("SELECT * FROM reload_flat_temperatures", _REVISED_CTES)
+REFRESH_MART_YEARS_SQL = with_warehouse("SELECT * FROM reload_flat_temperatures", REVISED_CTES)
 VIEW_YEAR_SLICE_SQL = with_warehouse(f"SELECT * FROM view_temperatures WHERE year = '{SLICE_YEAR}'")
 RECONCILE_COUNTS_SQL = with_warehouse(
     "SELECT year, CAST(count(*) AS BIGINT) AS fact_rows, CAST(count(*) AS BIGINT) AS view_rows, "

@@ -159,4 +159,14 @@ FLAT_TEMPERATURES = TableSpec("flat_temperatures", (
     Col("tavg", T.ShortType()),
 ))
 
+# The monthly summary per station, and what each yearly file adds to it.
+MONTHLY_SUMMARY = TableSpec("monthly_summary", (
+    Col("station_id", S, 11), Col("year_actual", I), Col("month_actual", I), Col("rows", L),
+    Col("lowest_tmin", I), Col("highest_tmax", I), Col("mean_tavg", D),
+))
+MONTHLY_PARTS = TableSpec("monthly_parts", (
+    Col("year", S, 4), Col("station_id", S, 11), Col("year_actual", I), Col("month_actual", I), Col("rows", L),
+    Col("lowest_tmin", I), Col("highest_tmax", I), Col("total_tavg", L),
+))
+
 INPUTS = {s.name: s for s in (STATIONS, INVENTORY, STATES, COUNTRIES)}

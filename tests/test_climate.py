@@ -15,6 +15,7 @@ JOBS = {
     "station_trends": (climate.station_trends, climate.STATION_TRENDS_SQL),
     "neighbour_check": (climate.neighbour_check, climate.NEIGHBOUR_CHECK_SQL),
     "warm_spells": (climate.warm_spells, climate.WARM_SPELLS_SQL),
+    "climate_indices": (climate.climate_indices, climate.CLIMATE_INDICES_SQL),
     "station_network_summary": (climate.station_network_summary, climate.STATION_NETWORK_SUMMARY_SQL),
 }
 
@@ -50,3 +51,15 @@ def test_trend_ignores_a_wrong_year(spark):
     found = climate.theil_sen(spark.createDataFrame(rows, "station_id string, year int, value double")).collect()
     assert [(r.station_id, r.years, r.first_year, r.last_year) for r in found] == [("up", 34, 1950, 1989)]
     assert abs(found[0].trend - 3) < 1e-9
+
+
+def test_growing_seasons(spark):
+    def year(station, latitude, first, temperature):
+        return [(station, first + dt.timedelta(days=i), latitude, float(temperature(i))) for i in range(365)]
+
+    # Warm from day 100 on; the cold of days 120 to 139 comes too early to end it, that of day 300 does, but for the station that stays warm.
+    rows = year("N", 50.0, dt.date(2021, 1, 1), lambda i: 60 if 100 <= i < 120 or 140 <= i < 300 else 40)
+    rows += year("S", -50.0, dt.date(2020, 7, 1), lambda i: 60 if i >= 100 else 50)
+    rows += year("cold", 50.0, dt.date(2021, 1, 1), lambda i: 60 if i % 6 else 40)
+    found = climate.growing_seasons(spark.createDataFrame(rows, "station_id string, date date, latitude double, tavg double")).collect()
+    assert sorted(map(tuple, found)) == [("N", 2021, 200), ("S", 2020, 265)]
