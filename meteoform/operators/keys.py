@@ -28,6 +28,8 @@ from meteoform.session import checkpoint_root, shuffle_partitions
 
 # Estimated bytes allowed in a broadcast side; larger sides are joined with a shuffle.
 BROADCAST_MAX_BYTES = 256 << 20
+# Estimated bytes of one range of sorted rows, at most about; a task sorts and writes one range.
+RANGE_BYTES = 512 << 20
 # Width assumed for a text (or other variable-width) value when estimating a broadcast side.
 TEXT_BYTES = 48
 _FIXED_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "long": 8, "float": 4, "double": 8,
@@ -79,37 +81,44 @@ def with_ordered_ids(df: DataFrame, major: str, minor: str, order: str, column:
     Requires (major, minor, order) to be unique.  Every id of a ``major`` value
     (such as a file year) is below every id of a later one.
 
-    The input is read three times (rows, group sizes, totals per ``major``).
-    With ``materialize`` it is checkpointed first, so those reads scan one
+    The input is read twice: for the group sizes, which are aggregated before
+    they are shuffled and stored, and for the rows, which are shuffled once.
+    With ``materialize`` it is checkpointed first, so both reads scan one
     stored copy instead of recomputing the input (e.g. a pivot over raw
-    readings) three times; Spark cannot share that work itself because each
-    read needs different columns.
+    readings); Spark cannot share that work itself because each read needs
+    different columns.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     if materialize:
-        checkpoint_root(spark)
         df = df.checkpoint(eager=True)
     names = df.columns
-    # Range partitions on (major, minor) cluster every group for the window and
-    # the group counts, so neither needs another shuffle, and the numbered rows
-    # leave in contiguous (major, minor) ranges, ready for a partitioned write.
-    df = df.repartitionByRange(shuffle_partitions(spark), major, minor)
-    ranked = df.withColumn("_rn", F.row_number().over(Window.partitionBy(major, minor).orderBy(order)))
     counts = df.groupBy(major, minor).agg(F.count(F.lit(1)).alias("_n"))
     in_major = Window.partitionBy(major).orderBy(minor).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before_minor", F.coalesce(F.sum("_n").over(in_major), F.lit(0)))
+    counts = counts.withColumn("_before_minor", F.coalesce(F.sum("_n").over(in_major), F.lit(0))).checkpoint(eager=True)
     totals = counts.groupBy(major).agg(F.sum("_n").alias("_total"))
     earlier = Window.orderBy(major).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(major, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before_major"))
     # One row per major value (a file year): bounded by the list of years.
     offsets = counts.join(F.broadcast(totals), major).select(
         major, minor, (F.col("_before_major") + F.col("_before_minor")).alias("_base"))
+    # Range partitions on (major, minor) cluster every group for the window, and
+    # the numbered rows leave in contiguous (major, minor) ranges, ready for a
+    # partitioned write.
+    rows = counts.agg(F.sum("_n")).head()[0] or 0
+    ranged = df.repartitionByRange(range_count(df, rows), major, minor)
+    ranked = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy(major, minor).orderBy(order)))
     ids = (F.lit(start - 1) + F.col("_base") + F.col("_rn")).cast("bigint")
     # One offset per (major, minor) group: broadcast only behind a row check.
     return ranked.join(bounded_broadcast(offsets, broadcast_bytes), [major, minor]).select(
         *names, ids.alias(column))
 
 
+def range_count(df: DataFrame, rows: int) -> int:
+    """How many ranges to sort ``rows`` rows in: the session's shuffle partitions, or more if these would grow too large."""
+    return max(shuffle_partitions(df.sparkSession), -(-rows * row_bytes(df) // RANGE_BYTES))
+
+
 def row_bytes(df: DataFrame) -> int:
     """Estimated bytes per row: fixed widths for numbers and dates, ``TEXT_BYTES`` per text."""
     total = 0

@@ -7,8 +7,8 @@ resumable and replacing years never deletes the earlier version:
 * **backfill** stages the listed years' raw readings (every column
   width-checked by the write) and builds the fact, in batches of years (one
   batch, i.e. one Spark job per step, by default).  A batch is recorded only
-  once its fact partitions are written; a restart skips recorded batches and
-  redoes the rest, and ids continue from the recorded maximum, so a resumed
+  once its fact partitions are written; a restart skips recorded years and
+  loads the rest, and ids continue from the recorded maximum, so a resumed
   run ends with exactly the rows and ids of an uninterrupted one.
 * **append** loads new years with ids above the current maximum.
 * **reload** restages re-issued years and rebuilds their fact partitions with
@@ -99,8 +99,8 @@ class Loader:
         return revised
 
     # ----------------------------------------------------------------- fact
-    def _load_fact(self, years: Sequence[str], label: str) -> dict:
-        start = self.fact.max_id() + 1
+    def _load_fact(self, years: Sequence[str], label: str, start_id: int | None = None) -> dict:
+        start = self.fact.max_id() + 1 if start_id is None else start_id
         kept = temperature_candidates(self.staged.read(years))
         fact = wh.build_fact(kept, self.w.dim_stations, start_id=start)
         return self.fact.write(fact, label, id_col="id", sort_by=FACT_LAYOUT, ranged=True, years=years)
@@ -109,25 +109,29 @@ class Loader:
                  batch_years: int | None = None, max_batches: int | None = None) -> DataFrame:
         """Stage and load ``years`` (ascending), resuming after a stop; returns the loaded fact.
 
-        ``max_batches`` stops after that many batches, leaving a resumable state.
+        Only years that are not loaded yet are read, whatever the batches of the
+        stopped run were.  If one of them lies before a loaded year, the later
+        years are numbered again with it in one write, so ids always follow the
+        years without a gap.  ``max_batches`` stops after that many batches,
+        leaving a resumable state.
         """
         years = sorted(set(str(y) for y in years))
         _require_rows(raw_readings, years)
+        loaded = self.fact.years()
+        missing = [y for y in years if y not in loaded]
         size = batch_years or len(years)
-        batches = [years[i:i + size] for i in range(0, len(years), size)]
-        done = 0
-        for batch in batches:
-            loaded = set(self.fact.years())
-            if set(batch) <= loaded:
-                continue
-            if max_batches is not None and done >= max_batches:
-                break
+        batches = [missing[i:i + size] for i in range(0, len(missing), size)]
+        start = None
+        if missing and loaded and missing[0] < loaded[-1]:
+            batches = [sorted({*missing, *(y for y in loaded if y > missing[0])})]
+            before = self.fact.read([y for y in loaded if y < missing[0]])
+            start = (before.agg(F.max("id")).head()[0] or 0) + 1
+        for batch in batches[:max_batches]:
             staged = set(self.staged.years())
             todo = [y for y in batch if y not in staged]
             if todo:
                 self.stage(raw_readings, todo)
-            self._load_fact(batch, "backfill")
-            done += 1
+            self._load_fact(batch, "backfill", start)
         return self.fact.read(years)
 
     def append(self, raw_readings: DataFrame, years: Sequence[str]) -> DataFrame:
@@ -160,8 +164,10 @@ class Loader:
         Without ``years`` the whole mart is replaced, years that have no rows any more included.
         """
         mart = wh.build_mart(view if view is not None else self.view(years))
+        # Counting stored rows reads file footers only; a view has at most one row per reading and listed station.
+        source = self.fact.read(years) if view is None else self.w.readings
         return self.mart.write(mart, label, sort_by=["date"], spread_by=["station_id"],
-                               years=self.mart.years() if years is None else years)
+                               years=self.mart.years() if years is None else years, rows=source.count())
 
     def refresh_mart(self, years: Sequence[str]) -> DataFrame:
         """Rewrite the mart partitions of ``years`` from the current fact."""

@@ -78,12 +78,13 @@ def read_csv(spark: SparkSession, path: str | list[str], spec: TableSpec) -> Dat
 def read_yearly_csv(spark: SparkSession, folder: str, years: list[str]) -> DataFrame:
     """Read ``<folder>/<year>.csv`` for every listed year in one scan.
 
-    Returns the eight reading columns plus ``source_file``, the name of the file
+    No field of a reading holds a line feed, so Spark may split a large file
+    between tasks.  Returns the eight reading columns plus ``source_file``, the name of the file
     each row came from.  A listed year without a file fails the read.
     """
     paths = [f"{folder.rstrip('/')}/{y}.csv" for y in years]
     text = (
-        spark.read.options(**CSV_READ_OPTIONS)
+        spark.read.options(**{**CSV_READ_OPTIONS, "multiLine": "false"})
         .schema(_text_schema(READING_FILE.names))
         .csv(paths)
         .withColumn("source_file", F.col("_metadata.file_name"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from meteoform.operators.keys import range_count
 from meteoform.spec import TableSpec
 
 
@@ -32,7 +33,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, compr
 
 
 def write_sorted(df: DataFrame, path: str, partition_by: str, order_by: Sequence[str],
-                 spread_by: Sequence[str] = (), partitions: int | None = None) -> None:
+                 spread_by: Sequence[str] = (), rows: int = 0) -> None:
     """Write one folder per ``partition_by`` value with rows sorted by ``order_by`` in every file.
 
     Rows are range-partitioned on (partition_by, order_by, spread_by), so a
@@ -40,10 +41,10 @@ def write_sorted(df: DataFrame, path: str, partition_by: str, order_by: Sequence
     tasks by its later sort columns; each task sorts its range and writes it.
     The writer's own requirement (rows grouped by the partition column) is met
     by that sort, so Spark adds no other sort that could break the order.
+    The number of ranges follows ``rows``, the most rows that ``df`` may have.
     """
     keys = [partition_by, *order_by, *spread_by]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(range_count(df, rows), *keys).sortWithinPartitions(*keys)
     write_table(ranged, path, partition_by)
 
 
@@ -134,14 +135,15 @@ class YearStore:
         return max((e["max_id"] or 0 for e in self.entries()), default=0)
 
     def write(self, df: DataFrame, label: str, id_col: str | None = None, sort_by: Sequence[str] | None = None,
-              spread_by: Sequence[str] = (), ranged: bool = False, years: Iterable[str] = ()) -> dict:
+              spread_by: Sequence[str] = (), ranged: bool = False, years: Iterable[str] = (), rows: int = 0) -> dict:
         """Write ``df`` (all its years) to a new folder and record it; returns the manifest row.
 
         ``years`` are those that the write stands for.  One without rows in
         ``df`` is recorded as empty, so it counts as loaded and replaces what
         an earlier write held for it.
         ``ranged`` says ``df`` already arrives range-partitioned on the year and
-        ``sort_by``, so each task only sorts its own rows.  The rows are
+        ``sort_by``, so each task only sorts its own rows; otherwise ``rows``,
+        the most that ``df`` may have, sets the number of ranges.  The rows are
         validated by the write itself (guards raise inside it); only a
         completed write is recorded, so a failure leaves the table as it was.
         """
@@ -149,7 +151,7 @@ class YearStore:
         if sort_by and ranged:
             write_table(df.sortWithinPartitions(self.year_col, *sort_by), folder, self.year_col)
         elif sort_by:
-            write_sorted(df, folder, self.year_col, sort_by, spread_by)
+            write_sorted(df, folder, self.year_col, sort_by, spread_by, rows)
         else:
             write_table(df, folder, self.year_col)
         written = read_table(self.spark, folder, self.spec)

@@ -101,6 +101,15 @@ def test_calendar(spark, small, name):
     assert_same(job(spark, small), small, sql)
 
 
+def test_calendar_comes_in_key_order(spark, small):
+    keys = [r.id for r in star.sort_calendar(spark, small).select("id").collect()]
+    assert len(keys) == 100_001 and keys == sorted(keys)
+
+
+def test_stored_layers_hold_the_same_rows(spark, small):
+    assert_same(stored.reconcile_counts(spark, small), small, stored.RECONCILE_COUNTS_SQL)
+
+
 def test_fact_refuses_station_day_without_temperature(spark, odd):
     """The odd archive has known station-days whose temperature values are all NULL."""
     with pytest.raises(Exception, match="no temperature"):

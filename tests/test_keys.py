@@ -66,3 +66,17 @@ def test_ordered_ids_without_broadcast(spark):
     got = sorted((r.year, r.station_id, r.date, r.id) for r in with_ordered_ids(
         df, "year", "station_id", "date", "id", 5, broadcast_bytes=0).collect())
     assert got == [(*r, 5 + i) for i, r in enumerate(sorted(rows))]
+
+
+def test_ranges_follow_the_rows(spark):
+    from meteoform.operators.keys import RANGE_BYTES, range_count, row_bytes
+
+    df = spark.range(1)
+    assert range_count(df, 1000) == 8
+    assert range_count(df, 100 * RANGE_BYTES // row_bytes(df)) == 100
+
+
+def test_numbering_shuffles_the_rows_once(spark):
+    df = spark.range(100).selectExpr("cast(id % 3 as string) as year", "cast(id % 5 as int) as station_id", "cast(id as int) as date")
+    plan = with_ordered_ids(df, "year", "station_id", "date")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning(year") == 1

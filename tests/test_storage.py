@@ -36,6 +36,32 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
     assert _fact(again) == EXPECTED_FACT
 
 
+@pytest.mark.parametrize("first", [["1750"], ["2021"]])
+def test_backfill_resumes_with_other_batches(spark, scratch, first):
+    """Ids are 1 to N in year order, whichever year was there before and however large the batches are."""
+    w = golden(spark, scratch)
+    raw = w.sources.raw("readings")
+    Loader(w, f"{scratch}/wh").backfill(raw, first, batch_years=1)
+    resumed = Loader(w, f"{scratch}/wh")
+    assert _fact(resumed.backfill(raw, YEARS)) == EXPECTED_FACT
+    assert _fact(resumed.fact.read()) == EXPECTED_FACT
+    writes = len(resumed.fact.entries())
+    resumed.backfill(raw, YEARS, batch_years=1)
+    assert len(resumed.fact.entries()) == writes
+
+
+def test_a_yearly_file_is_read_by_several_tasks(spark, scratch):
+    with open(f"{scratch}/2020.csv", "w") as file:
+        file.writelines(f"AAW00000001,20200101,TMAX,{i},,,S,\n" for i in range(40_000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        readings = files.read_yearly_csv(spark, scratch, ["2020"])
+        assert readings.rdd.getNumPartitions() > 2
+        assert readings.select("value").distinct().count() == 40_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_append_numbers_above_the_maximum_and_refuses_loaded_years(spark, scratch):
     w = golden(spark, scratch)
     raw = w.sources.raw("readings")
