@@ -1,13 +1,15 @@
 """Personal data: fixed patterns, and what a semi-Markov random field finds besides.
 
 The field learns from the patterns' own matches in a bounded sample of the
-corpus, with broken copies as counterexamples, and then also finds addresses
-and numbers that the strict patterns miss, such as phone numbers without ``+``.
+corpus, with broken copies as counterexamples, and from made-up phone numbers in
+national notation among dates, versions, amounts and other numbers.  So it also
+finds numbers that the strict patterns miss, such as those without ``+``.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 
@@ -22,8 +24,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Neighbouring words that each have a digit or an at sign.
-_WINDOW = re.compile(r"[^\s0-9@]*[0-9@]\S*(?:[ \t]+[^\s0-9@]*[0-9@]\S*)*")
+#: Neighbouring words that each have a digit or an at sign.  It begins with a word, so no long word is searched twice.
+_WINDOW = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*(?:[ \t]+[^\s0-9@]*[0-9@]\S*)*")
 
 #: Documents that the field learns from, about.
 LEARN_FROM = 4_000
@@ -79,6 +81,34 @@ def _examples(texts: Iterator[str]) -> list[tuple[str, list[tuple[int, int, int]
     return list(examples.values())
 
 
+#: Phone numbers in national notation (9 stands for any digit), and numbers that are none.
+PHONE_SHAPES = (
+    "999-999-9999", "(999) 999-9999", "999.999.9999", "999 999 9999", "1-999-999-9999", "(999)999-9999", "0999 9999999", "0999/9999999",
+    "0999 999 9999", "09999 999999", "099 99 99 99 99", "09 99 99 99 99", "09.99.99.99.99", "0999-9999999", "(099) 9999 9999", "09999-999999",
+)
+OTHER_SHAPES = (
+    "2099-09-19", "19.09.2019", "19/09/2019", "2019-09-19 19:29", "19:29:39", "9.9.9", "9.19.9", "v9.9.99", "9,999.99", "$9,999,999", "99.99%", "1999-2019",
+    "99999", "9999999", "9999999999", "999999999999", "99 999 999", "9 999 999 999", "999-9", "99-99", "#99999", "9.999.999", "999x999", "99/99", "978-9-99-999999-9",
+    "9999-9999-9999", "999 99 9", "99.9999, 99.9999", "2019 2029 2039", "9e99", "A9-9999-99", "ISO 9999-9:2019", "99:99-99:99", "9999/99/99 99:99:99",
+)
+
+
+def made_examples(seed: int = 5, copies: int = 4) -> list[tuple[str, list[tuple[int, int, int]]]]:
+    """Windows with made-up numbers of these shapes, alone and beside words with digits."""
+    rng = random.Random(seed)
+
+    def filled(shape: str) -> str:
+        return re.sub("9", lambda _: rng.choice("0123456789"), shape)
+
+    examples = []
+    for shape in (*PHONE_SHAPES, *OTHER_SHAPES):
+        for i in range(copies):
+            before, number, after = ("", "7b ", "", "2: ")[i % 4], filled(shape), ("", "", ".", ",")[i % 4]
+            span = [(len(before), KINDS.index("phone"), len(before) + len(number))] if shape in PHONE_SHAPES else []
+            examples.append((before + number + after, span))
+    return examples
+
+
 def learn_segments(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = LEARN_FROM) -> SegmentModel:
     """Fit the field on about ``documents`` documents that have a digit or an at sign, chosen by a hash of their id."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -87,7 +117,7 @@ def learn_segments(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Only the windows travel, with what stands around them left out.
     windows = chosen.select(F.xxhash64("id").alias("id"), F.explode(F.regexp_extract_all("text", F.lit(rf"({_WINDOW.pattern})"))).alias("window"))
     rows = windows.where("length(window) <= 200").orderBy("id", "window").limit(documents).collect()
-    return SegmentModel(KINDS).fit(_examples(row.window for row in rows))
+    return SegmentModel(KINDS).fit(_examples(row.window for row in rows) + made_examples())
 
 
 def find_personal_data(text: str, model: SegmentModel) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:

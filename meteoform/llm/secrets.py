@@ -56,16 +56,24 @@ def _alphabet_bits(value: str) -> float:
     return log2(size + 33 * bool(re.search("[^A-Za-z0-9]", value)))
 
 
-def guess_bits(value: str) -> float:
-    """Logarithm of the guesses that the cheapest cut of the value takes."""
+def guess_bits(value: str, enough: float = float("inf")) -> float:
+    """Logarithm of the guesses that the cheapest cut of the value takes; the search ends once it is ``enough``."""
     lower = value.lower()
     plain = lower.translate(_LEET)
     each = _alphabet_bits(value) if value else 0.0
     cost = [0.0] + [float("inf")] * len(value)
     walk = 0  # end of the walk that was last entered
+    stretches: dict[int, int] = {}  # by a repeat's length: where the text stops repeating
+    cheap = 0  # the last place reached for less than enough
     for i in range(len(value)):
+        if i > cheap:
+            return enough
+
         def reach(end: int, bits: float) -> None:
+            nonlocal cheap
             cost[end] = min(cost[end], cost[i] + bits)
+            if cost[end] < enough:
+                cheap = max(cheap, end)
 
         reach(i + 1, each)
         for end in range(i + 2, min(len(value), i + _LONGEST) + 1):
@@ -76,9 +84,11 @@ def guess_bits(value: str) -> float:
             reach(date.end(), 7.0 if len(date[0]) == 4 else 15.5)
         if repeat := _REPEAT.match(value, i, i + 256):
             unit = len(repeat[1])
-            end = repeat.end()
-            while value.startswith(repeat[1], end):
-                end += unit
+            end = max(stretches.get(unit, 0), i + unit)
+            while end < len(value) and value[end] == value[end - unit]:
+                end += 1
+            stretches[unit] = end
+            end = i + (end - i) // unit * unit
             reach(end, each * unit + log2((end - i) // unit) + 1)
         if i >= walk:
             walk = i + 1
@@ -98,7 +108,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if any(hint in lower for hint in HINTS):
         found += [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6]
         for m in CREDENTIAL.finditer(text):
-            if guess_bits(m[m.lastindex]) >= LEAST_BITS:
+            if guess_bits(m[m.lastindex], LEAST_BITS) >= LEAST_BITS:
                 found.append((m.start(m.lastindex), 3, m.end(m.lastindex)))
     return sorted(found)
 

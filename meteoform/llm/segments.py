@@ -14,8 +14,9 @@ from math import exp, log
 import numpy as np
 
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
-#: Tokens of the longest entity.
+#: Tokens and characters of the longest entity.
 LONGEST = 16
+LONGEST_CHARS = 256
 
 
 def luhn(digits: str) -> bool:
@@ -38,6 +39,11 @@ def segment_features(text: str, start: int, end: int) -> list[str]:
         f"last {_side(span[-1])}", "letters" if any(x.isalpha() for x in span) else "no letters",
         "digits " + ("none" if not count else "1-8" if count < 9 else "9-11" if count < 12 else "12-15" if count < 16 else "16-19" if count < 20 else "more"),
     ]
+    # How the digits are grouped tells phone numbers from dates, versions and amounts.
+    if len(groups) < 7:
+        features.append("groups " + " ".join(str(min(len(x), 9)) for x in groups))
+    features.append(f"{min(len(groups), 7)} groups, {min(count, 20)} digits")
+    features.append("starts with 0" if digits[:1] == "0" else "starts otherwise")
     features += [f"has {x}" for x in sorted({x for x in span if not x.isalnum()})]
     if 12 <= count <= 19:
         features.append("check digit right" if luhn(digits) else "check digit wrong")
@@ -61,12 +67,16 @@ class SegmentModel:
         edges = np.concatenate([[0], np.cumsum([len(x) for x in tokens])]).astype(int).tolist()
         solid = [not x.isspace() for x in tokens]
         telling = [x[0].isdigit() or x == "@" for x in tokens]
+        letters = [x[0].isalpha() for x in tokens]
         found = []
         for i in range(len(tokens)):
-            told = False
+            told = spelled = at = False
             for j in range(i, min(i + LONGEST, len(tokens)) if solid[i] else i):
-                told |= telling[j]
-                if solid[j] and told:
+                if edges[j + 1] - edges[i] > LONGEST_CHARS:
+                    break
+                told, spelled, at = told or telling[j], spelled or letters[j], at or tokens[j] == "@"
+                # Only addresses have letters.
+                if solid[j] and told and (at or not spelled):
                     found.append((i, j + 1, segment_features(text, edges[i], edges[j + 1])))
         return edges, found
 
