@@ -43,15 +43,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     and different texts as several.
     """
     checkpoint_root(spark)
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    repeated = rows.groupBy("_row").count().where("count > 1").select("_row").checkpoint()
+    # A name that no column of the documents has.
+    row = "_row" + "_" * max(map(len, docs.columns))
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    repeated = rows.groupBy(row).count().where("count > 1").select(row).checkpoint()
     if not repeated.isEmpty():
-        again = rows.join(repeated, "_row", "left_semi").dropDuplicates(["doc_id", "text"])
-        rows = rows.join(repeated, "_row", "left_anti").unionByName(again)
-    groups = ngram_groups(rows, "_row", width=COPY_WORDS, percent=COPY_PERCENT).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+        again = rows.join(repeated, row, "left_semi").dropDuplicates(["doc_id", "text"])
+        rows = rows.join(repeated, row, "left_anti").unionByName(again)
+    groups = ngram_groups(rows, row, width=COPY_WORDS, percent=COPY_PERCENT).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{row}"), row, "left_semi").select(docs.columns)
 
 
 def mask_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
