@@ -1,10 +1,11 @@
 """Harmonic packing of tokenised documents into sequences of a fixed capacity.
 
-A piece that fits k times but not k + 1 times into a sequence belongs to class
-k, and each sequence of class k takes exactly k pieces.  Documents may be cut,
-so a piece is cut to the full k-th part of the capacity and its sequences are
-filled but for less than k ids.  The short rests are strung together and cut
-only where a sequence is full.  Tasks pack on their own, so nothing is shuffled.
+A document that fits k times but not k + 1 times into a sequence belongs to
+class k, and each sequence of class k takes exactly k of them, whole.  What room
+they leave goes to waiting documents of other classes: first to those that fit,
+and then to the beginning of one that is cut there, so at most one document is
+cut for each sequence.  Only documents beyond the capacity are cut before that.
+Tasks pack on their own, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from meteoform.llm.bpe import Merges, WordStore, spread
 from meteoform.llm.words import slices
 
 CAPACITY = 4096
-#: The last class; shorter pieces are strung together.
+#: The last class; shorter pieces share sequences as they come.
 CLASSES = 64
+#: Room for fewer ids than this stays empty, rather than cut a document for it.
+LEAST_CUT = 32
 #: Closes each document.
 END_ID = 2
 
@@ -103,51 +106,78 @@ class Packer:
     def __init__(self, capacity: int, first_sequence: int):
         self.rows: list[tuple] = []
         self._capacity, self._next = capacity, first_sequence
-        self._open: dict[int, list[tuple]] = {}
-        self._rest: list[tuple] = []
-        self._held = 0
+        self._waiting: list[list[tuple]] = [[] for _ in range(CLASSES + 2)]
+        self._short = 0  # ids of the pieces beyond the last class
+        self._complete: list[list[tuple]] = []
+        self._sequence: list[tuple] | None = None
+        self._room = 0
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        start, total = 0, len(ids)
-        while start < total:
-            count = -(-self._capacity // (total - start)) if total - start < self._capacity else 1
-            length = self._capacity // count
-            if count > CLASSES:
-                self._string((doc_id, start, ids[start:], total))
-                return
-            pieces = self._open.setdefault(count, [])
-            pieces.append((doc_id, start, ids[start:start + length], total))
-            if len(pieces) == count:
-                self._close(self._open.pop(count))
-            start += length
+        for start in range(0, len(ids), self._capacity):
+            self._wait((doc_id, start, ids[start:start + self._capacity], len(ids)))
+            while self._fill() and self._complete:
+                self._begin(self._complete.pop())
 
     def finish(self) -> None:
-        """Sequences that lack pieces are strung together too; only the last one stays short."""
-        for pieces in self._open.values():
-            for piece in pieces:
-                self._string(piece)
-        self._open = {}
-        if self._rest:
-            self._close(self._rest)
-            self._rest, self._held = [], 0
-
-    def _string(self, piece: tuple) -> None:
-        doc_id, start, ids, total = piece
-        room = self._capacity - self._held
-        self._rest.append((doc_id, start, ids[:room], total))
-        self._held += min(room, len(ids))
-        if self._held == self._capacity:
-            self._close(self._rest)
-            self._rest, self._held = [], 0
-            if len(ids) > room:
-                self._string((doc_id, start + room, ids[room:], total))
-
-    def _close(self, pieces: list[tuple]) -> None:
+        """Pieces of incomplete classes share sequences; only the last one stays short."""
+        while any(self._waiting) or self._complete:
+            self._begin(self._complete.pop() if self._complete else [])
+            self._fill()
+        if self._sequence:
+            self._close()
+
+    def _wait(self, piece: tuple) -> None:
+        size = len(piece[2])
+        count = min(self._capacity // size, CLASSES + 1)
+        pieces = self._waiting[count]
+        if count > CLASSES:
+            if self._short + size > self._capacity:
+                self._complete.append(pieces)
+                pieces = self._waiting[count] = []
+                self._short = 0
+            self._short += size
+        pieces.append(piece)
+        if len(pieces) == count <= CLASSES:
+            self._complete.append(pieces)
+            self._waiting[count] = []
+
+    def _begin(self, pieces: list[tuple]) -> None:
+        if self._sequence is None:
+            self._sequence, self._room = [], self._capacity
+        self._sequence += pieces
+        self._room -= sum(len(piece[2]) for piece in pieces)
+
+    def _fill(self) -> bool:
+        """Fill the open sequence from waiting pieces; False if too few wait and it stays open."""
+        if self._sequence is None:
+            return True
+        while self._room >= LEAST_CUT:
+            fitting = -(-self._capacity // self._room)
+            # The longest that surely fits, or else the longest of all, to be cut.
+            pieces = next(filter(None, self._waiting[fitting:]), None) or next(filter(None, self._waiting), None)
+            if pieces is None:
+                if not self._complete:
+                    return False
+                pieces = self._complete.pop()
+                for piece in pieces[1:]:
+                    self._wait(piece)
+                del pieces[1:]
+            doc_id, start, ids, total = pieces.pop()
+            if pieces is self._waiting[-1]:
+                self._short -= len(ids)
+            if len(ids) > self._room:
+                self._wait((doc_id, start + self._room, ids[self._room:], total))
+            self._begin([(doc_id, start, ids[:self._room], total)])
+        self._close()
+        return True
+
+    def _close(self) -> None:
         offset = 0
-        for doc_id, start, ids, total in pieces:
+        for doc_id, start, ids, total in self._sequence:
             self.rows.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), total, self._next, offset))
             offset += len(ids)
         self._next += 1
+        self._sequence = None
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
