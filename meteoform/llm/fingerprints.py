@@ -21,6 +21,8 @@ from meteoform.llm.words import hash_shingles, hash_words, slices
 
 SHINGLE_WORDS = 5
 KEEP_ONE_IN = 4
+#: Texts with fewer hashes below the threshold are compared by all their shingles.
+LEAST_HASHES = 16
 ROWS_PER_TASK = 20_000
 
 SCHEMA = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
@@ -51,14 +53,39 @@ def merge(first: np.ndarray, second: np.ndarray, keep_one_in: int = KEEP_ONE_IN)
     return kept if len(kept) else both[:1]
 
 
-def containment(first: np.ndarray, second: np.ndarray) -> float:
+def _share(first: np.ndarray, second: np.ndarray) -> float:
+    if not len(first) or not len(second):
+        return float(len(first) == len(second))
+    return len(np.intersect1d(first, second, assume_unique=True)) / min(len(first), len(second))
+
+
+def containment(first: np.ndarray, second: np.ndarray, keep_one_in: int = KEEP_ONE_IN, least: int = 1) -> float | None:
     """Estimated share of the smaller text's shingles that the other text has, 0 to 1.
 
     Two empty sketches are alike (1); an empty and a filled one are not (0).
+    None if either has fewer than ``least`` hashes below the threshold: only
+    those are kept from every text alike, so there is too little to compare.
     """
     if not len(first) or not len(second):
-        return float(len(first) == len(second))
-    return len(np.intersect1d(first, second, assume_unique=True)) / min(len(first), len(second))
+        return _share(first, second)
+    below = [x[x < (1 << 32) // keep_one_in] for x in (first, second)]
+    return _share(*below) if min(map(len, below)) >= least else None
+
+
+def exact_containment(first: str, second: str, shingle_words: int = SHINGLE_WORDS) -> float:
+    """The share of the smaller text's shingles that the other text has.
+
+    If a text has fewer words than a shingle, both are compared in runs of so many words.
+    """
+    words, begins = hash_words(pa.array([first, second], pa.string()))
+    hashes, ranges = hash_shingles(words, begins, int(np.clip(np.diff(begins).min(), 1, shingle_words)))
+    return _share(np.unique(hashes[:ranges[1]]), np.unique(hashes[ranges[1]:]))
+
+
+def _likeness(a: tuple[str, np.ndarray], b: tuple[str, np.ndarray]) -> float:
+    """By the sketches, or by the texts where the sketches hold too little."""
+    estimate = containment(a[1], b[1], least=LEAST_HASHES)
+    return exact_containment(a[0], b[0]) if estimate is None else estimate
 
 
 def to_text(sketch: np.ndarray) -> str:
@@ -91,14 +118,21 @@ def with_followers(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return pd.Series(np.searchsorted(edges, ids.to_numpy(), side="right"))
 
     firsts = sorted(ids.groupBy(range_of("doc_id").alias("range_no")).agg(F.min("doc_id").alias("id")).collect())
-    follows = {row.id: firsts[i - 1].range_no for i, row in enumerate(firsts)}
-    if not follows:
+    if not firsts:
         return docs.select(F.lit(0).alias("range_no"), F.lit(False).alias("follower"), "doc_id", "text").limit(0)
-    docs = docs.where("doc_id is not null").withColumn("range_no", range_of("doc_id"))
-    place = F.struct("range_no", F.lit(False).alias("follower"))
-    before = F.create_map(*[F.lit(x) for pair in follows.items() for x in pair])
-    also = F.struct(before[F.col("doc_id")].cast("int").alias("range_no"), F.lit(True).alias("follower"))
-    places = F.when(F.col("doc_id").isin(list(follows)), F.array(place, also)).otherwise(F.array(place))
+    first_ids = np.array([row.id for row in firsts])
+    before = np.roll([row.range_no for row in firsts], 1)
+
+    @F.pandas_udf("array<int>")
+    def ranges_of(ids: pd.Series) -> pd.Series:
+        """A document's own range and, if it is the first there, the one before, which it follows."""
+        ids = ids.to_numpy()
+        at = np.minimum(np.searchsorted(first_ids, ids), len(first_ids) - 1)
+        own = np.searchsorted(edges, ids, side="right")
+        return pd.Series([[a, b] if first else [a] for a, b, first in zip(own.tolist(), before[at].tolist(), first_ids[at] == ids)], dtype=object)
+
+    places = F.transform(ranges_of("doc_id"), lambda range_no, at: F.struct(range_no.alias("range_no"), (at > 0).alias("follower")))
+    docs = docs.where("doc_id is not null")
     return (docs.select(F.explode(places).alias("place"), "doc_id", "text")
             .select("place.*", "doc_id", "text")
             .repartition(ranges, "range_no").sortWithinPartitions("range_no", "follower", "doc_id"))
@@ -121,8 +155,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([hashlib.sha256(x.encode()).hexdigest() for x in edited], pa.string()),
                 pa.array([to_text(a[3]) for a, _ in pairs], pa.string()),
                 pa.array([to_text(x) for x in edited_sketches], pa.string()),
-                pa.array([containment(a[3], x) for (a, _), x in zip(pairs, edited_sketches)], pa.float64()),
-                pa.array([containment(a[3], b[3]) for a, b in pairs], pa.float64()),
+                pa.array([_likeness(a[2:], x) for (a, _), x in zip(pairs, zip(edited, edited_sketches))], pa.float64()),
+                pa.array([_likeness(a[2:], b[2:]) for a, b in pairs], pa.float64()),
             ], names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
