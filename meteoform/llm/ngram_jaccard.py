@@ -10,9 +10,9 @@
    lost.  What these comparisons connect is a cluster, and each set is in one.
 4. A cluster's links are found from set relations: the overlaps of one set with
    all others are derived from those of a very similar set, counting only the
-   n-grams in which the two differ, and index lists are cut to the positions
-   (by set size) that can still reach the threshold.  Sets already connected
-   need no comparison.
+   n-grams in which the two differ.  Index lists are ordered by set size, and
+   only the span of sizes that can reach the threshold is read from each.  Sets
+   already connected need no comparison.
 
 Large families and clusters are cut into blocks, and each pair of blocks is
 compared in a task of its own.
@@ -199,37 +199,40 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, token = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     own = np.split(token, np.cumsum(sizes)[:-1])
-    lists = owner[np.argsort(token, kind="stable")]
-    begins = np.concatenate([[0], np.cumsum(np.bincount(token))])
-
-    def holders(tokens: np.ndarray) -> np.ndarray:
-        """How many of these n-grams each set has."""
-        lengths = begins[tokens + 1] - begins[tokens]
-        at = np.repeat(begins[tokens] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
-        return np.bincount(lists[at], minlength=len(sets))
+    # All index lists one after another: by n-gram, and by the place of the set within.
+    entries = np.sort(token * len(sets) + owner)
+
+    def holders(tokens: np.ndarray, low: int, high: int) -> np.ndarray:
+        """How many of these n-grams each set from low to high has; the rest of their lists is skipped."""
+        if low >= high or not len(tokens):
+            return np.zeros(max(high - low, 0), dtype=np.int64)
+        begins, ends = (np.searchsorted(entries, tokens * len(sets) + edge) for edge in (low, high))
+        lengths = ends - begins
+        at = np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return np.bincount(entries[at] % len(sets) - low, minlength=high - low)
 
     group = np.full(len(sets), -1)
     for first in range(len(sets)):
         if group[first] >= 0:
             continue
         group[first] = first
-        waiting = [(first, None, None)]
+        waiting = [(first, first, 0, np.zeros(0, np.int64))]
         while waiting:
-            at, near, overlaps = waiting.pop()
-            free = np.flatnonzero(group < 0)
+            at, near, begin, overlaps = waiting.pop()
             # Sets stand by size, so those that can reach the threshold with this one stand together.
-            free = free[(100 * sizes[free] >= percent * sizes[at]) & (percent * sizes[free] <= 100 * sizes[at])]
-            if not len(free):
+            low = int(np.searchsorted(100 * sizes, percent * sizes[at]))
+            high = int(np.searchsorted(percent * sizes, 100 * sizes[at], side="right"))
+            if (group[low:high] >= 0).all():
                 continue
-            if near is None:
-                overlaps = holders(own[at])
-            else:
-                overlaps = (overlaps - holders(np.setdiff1d(own[near], own[at], assume_unique=True))
-                            + holders(np.setdiff1d(own[at], own[near], assume_unique=True)))
-            shared = overlaps[free]
-            found = free[100 * shared >= percent * (sizes[free] + sizes[at] - shared)]
+            # Where the overlaps of the set that led here are known, only the differences count.
+            left = min(max(low, begin), high)
+            right = max(min(high, begin + len(overlaps)), left)
+            less, more = (np.setdiff1d(own[x], own[y], assume_unique=True) for x, y in ((near, at), (at, near)))
+            known = overlaps[left - begin:right - begin] - holders(less, left, right) + holders(more, left, right)
+            overlaps = np.concatenate([holders(own[at], low, left), known, holders(own[at], right, high)])
+            found = low + np.flatnonzero((group[low:high] < 0) & (100 * overlaps >= percent * (sizes[low:high] + sizes[at] - overlaps)))
             group[found] = first
-            waiting += [(x, at, overlaps) for x in found.tolist()]
+            waiting += [(x, at, low, overlaps) for x in found.tolist()]
     result = np.empty(len(sets), dtype=np.int64)
     result[order] = order[group]
     return result
