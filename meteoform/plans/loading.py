@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from meteoform.functions.text import file_year
 from meteoform.operators import checks
 from meteoform.operators.measures import temperature_candidates
+from meteoform.plans import quality
 from meteoform.plans import warehouse as wh
 from meteoform.plans.assembly import Sources, Warehouse
 from meteoform.sources import sinks
@@ -228,24 +229,12 @@ class Build:
                 "flat_temperatures": self.loader.mart.read()}
 
     def validate(self) -> None:
-        """Key, reference and NULL checks over the stored tables; raises before publishing."""
-        t = self.tables()
-        report = checks.union_all([
-            checks.null_violations(t["fact_temperatures"], "fact_temperatures", FACT_TEMPERATURES.names)
-            .select(F.concat_ws(".", "table_name", "column_name").alias("what"), F.col("nulls").alias("n")),
-            checks.null_violations(t["dim_stations"], "dim_stations", ["id", "country_id"])
-            .select(F.concat_ws(".", "table_name", "column_name").alias("what"), F.col("nulls").alias("n")),
-            *[checks.key_violations(t[n], n, ["id"]).select(
-                F.concat_ws(" ", "table_name", "key_value").alias("what"), F.col("occurrences").alias("n"))
-              for n in ("dim_calendar", "dim_countries", "dim_states", "dim_stations")],
-            *[checks.orphans(t[c], ck, t[p], pk, f"{c}.{ck} -> {p}.{pk}").select(
-                F.col("relationship").alias("what"), F.col("orphans").alias("n"))
-              for c, ck, p, pk in (("dim_stations", "country_id", "dim_countries", "id"),
-                                   ("dim_inventory", "id", "dim_stations", "id"),
-                                   ("fact_temperatures", "station_id", "dim_stations", "id"),
-                                   ("fact_temperatures", "date", "dim_calendar", "id"))],
-        ])
-        checks.enforce(report, "n", ["what"])
+        """Run the publishing gate over the stored tables; raises naming each check that fails."""
+        lookups = {"stations": self.loader.w.stations, "inventory": self.loader.w.inventory,
+                   "states": self.loader.w.states, "countries": self.loader.w.countries}
+        # Staging has checked the width of every reading while writing it.
+        report = quality.gate(self.tables() | lookups, lookups)
+        checks.enforce(report, "violations", ["check_name"])
 
     def publish(self) -> DataFrame:
         """Register stage.* and dwh.* tables and the dwh.view_temperatures view; returns their counts.

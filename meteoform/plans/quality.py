@@ -8,6 +8,7 @@ rows including any station-day left without a temperature.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,76 +115,80 @@ def _tables(c: Candidates) -> dict[str, DataFrame]:
 
 # ------------------------------------------------------------------ the checks
 
-def not_null_report(c: Candidates) -> DataFrame:
-    t = _tables(c)
+def not_null_report(t: Mapping[str, DataFrame]) -> DataFrame:
     return checks.union_all([checks.null_violations(t[name], name, cols) for name, cols in NOT_NULL_COLUMNS.items()])
 
 
-def unique_report(c: Candidates) -> DataFrame:
-    t = _tables(c)
-    return checks.union_all([checks.key_violations(t[name], name, cols)
-                             for name, cols in SURROGATE_KEYS + NATURAL_KEYS])
+def unique_report(t: Mapping[str, DataFrame], keys: Sequence[tuple[str, list[str]]]) -> DataFrame:
+    return checks.union_all([checks.key_violations(t[name], name, cols) for name, cols in keys])
 
 
-def foreign_key_report(c: Candidates) -> DataFrame:
-    t = _tables(c)
+def foreign_key_report(t: Mapping[str, DataFrame]) -> DataFrame:
     return checks.union_all([
         checks.orphans(t[child], ck, t[parent], pk, f"{child}.{ck} -> {parent}.{pk}")
         for child, ck, parent, pk in FOREIGN_KEYS])
 
 
-def width_report(sources: Sources) -> DataFrame:
-    return checks.union_all([checks.width_violations(sources.raw(name), name, widths)
-                             for name, widths in WIDTH_LIMITS.items()])
+def width_report(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    return checks.union_all([checks.width_violations(df, name, WIDTH_LIMITS[name]) for name, df in inputs.items()])
+
+
+def _inputs(sources: Sources) -> dict[str, DataFrame]:
+    return {name: sources.raw(name) for name in WIDTH_LIMITS}
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts in every required column of the candidate warehouse tables (40 rows)."""
-    return not_null_report(candidates(spark, source_dir))
+    return not_null_report(_tables(candidates(spark, source_dir)))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated surrogate ids of the dimensions and repeated natural codes of the lookups."""
-    return unique_report(candidates(spark, source_dir))
+    return unique_report(_tables(candidates(spark, source_dir)), SURROGATE_KEYS + NATURAL_KEYS)
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orphan counts and the smallest orphan key for the four references of the warehouse."""
-    return foreign_key_report(candidates(spark, source_dir))
+    return foreign_key_report(_tables(candidates(spark, source_dir)))
 
 
 def check_text_width(spark: SparkSession, source_dir: str) -> DataFrame:
     """Over-wide value counts for every width-limited input column (18 rows)."""
-    return width_report(Sources(spark, source_dir))
+    return width_report(_inputs(Sources(spark, source_dir)))
 
 
-def station_country_violations(c: Candidates) -> DataFrame:
-    codes = c.countries.select(F.col("code").alias("_code")).where(F.col("_code").isNotNull()).distinct()
+def _without_country(stations: DataFrame, countries: DataFrame) -> DataFrame:
+    codes = countries.select(F.col("code").alias("_code")).where(F.col("_code").isNotNull()).distinct()
     prefix = F.substring(trimmed(F.col("id")), 1, 2)
-    missing = c.stations.join(bounded_broadcast(codes), prefix == F.col("_code"), "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations"))
+    return stations.join(bounded_broadcast(codes), prefix == F.col("_code"), "left_anti")
+
+
+def gate(tables: Mapping[str, DataFrame], inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Six rows, one per check of a build: check_name, violations and passed.
+
+    ``tables`` holds the warehouse tables and the loaded lookups by name,
+    ``inputs`` the inputs whose text widths no load has checked yet.  A build
+    may be published only if every row has passed.
+    """
+    counts = {
+        "check_not_null": not_null_report(tables).agg(F.sum("nulls")),
+        "check_unique": unique_report(tables, SURROGATE_KEYS).agg(F.sum("occurrences")),
+        "check_foreign_key": foreign_key_report(tables).agg(F.sum("orphans")),
+        "check_text_width": width_report(inputs).agg(F.sum("too_wide")),
+        "station_country": _without_country(tables["stations"], tables["countries"]).agg(F.count("*")),
+        "fact_measures": tables["fact_temperatures"].agg(F.count_if(F.col("tmin").isNull())),
+    }
+    report = checks.union_all([count.toDF("violations").withColumn("check_name", F.lit(name)) for name, count in counts.items()])
+    violations = F.coalesce("violations", F.lit(0)).cast("bigint")
+    return report.select("check_name", violations.alias("violations"), (violations == 0).alias("passed"))
 
 
 def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One gate over every check of a build: violations per check and whether it passed."""
+    """The publishing gate over the candidate rows of a build: violations per check and whether it passed."""
     c = candidates(spark, source_dir)
-    surrogate = [name for name, _ in SURROGATE_KEYS]
-    rows = [
-        not_null_report(c).agg(F.sum("nulls").alias("violations")).select(
-            F.lit("check_not_null").alias("check_name"), "violations"),
-        unique_report(c).where(F.col("table_name").isin(*surrogate)).agg(
-            F.sum("occurrences").alias("violations")).select(F.lit("check_unique").alias("check_name"), "violations"),
-        foreign_key_report(c).agg(F.sum("orphans").alias("violations")).select(
-            F.lit("check_foreign_key").alias("check_name"), "violations"),
-        width_report(c.sources).agg(F.sum("too_wide").alias("violations")).select(
-            F.lit("check_text_width").alias("check_name"), "violations"),
-        station_country_violations(c).select(F.lit("station_country").alias("check_name"), "violations"),
-        c.fact.agg(F.count_if(F.col("tmin").isNull()).alias("violations")).select(
-            F.lit("fact_measures").alias("check_name"), "violations"),
-    ]
-    report = checks.union_all(rows).select(
-        "check_name", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
-    return report.withColumn("passed", F.col("violations") == 0)
+    # Several checks read the fact, so its rows are numbered once and kept.
+    tables = _tables(c) | {"fact_temperatures": wh.materialized(c.fact)}
+    return gate(tables, _inputs(c.sources))
 
 
 # ------------------------------------------------------------------ profiles

@@ -6,6 +6,7 @@ The archive rows come from the golden test and are made up.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteoform.plans.assembly import Sources
 from meteoform.plans.loading import Build
@@ -36,6 +37,24 @@ def test_build_and_publish(spark, scratch):
     assert spark.table("dwh.view_temperatures").count() == 12
 
 
+def test_stored_tables_pass_the_same_gate_as_candidates(spark, scratch):
+    """Faults put into the stored tables on purpose are named by the check that finds them."""
+    write_archive(scratch)
+    build = Build(Sources.from_csv(spark, scratch, YEARS), f"{scratch}/wh")
+    w = build.run(YEARS).w
+    good = dict(w.__dict__)
+    twice = w.dim_countries.union(w.dim_countries)
+    keyless = w.dim_stations.withColumn("country_id", F.lit(None).cast("int"))
+    unknown = w.countries.where("code is null")
+    for name, table, failed in (("dim_countries", twice, "check_unique 8"), ("dim_stations", keyless, "check_not_null 4"),
+                                ("countries", unknown, "station_country"), ("dim_calendar", w.dim_calendar.limit(0), "check_foreign_key 12")):
+        w.__dict__.update(good | {name: table})
+        with pytest.raises(ValueError, match=failed):
+            build.validate()
+    w.__dict__.update(good)
+    build.validate()
+
+
 def test_failed_build_publishes_nothing(spark, scratch):
     write_archive(scratch, {"ghcnd-stations.csv": STATIONS + "QQW00000009,1.0,1.0,1.0,,NOWHERE,,,\n"})
     build = Build(Sources.from_csv(spark, scratch, YEARS), f"{scratch}/wh")
