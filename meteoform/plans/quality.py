@@ -64,7 +64,10 @@ NATURAL_KEYS = [("countries", ["code"]), ("states", ["code"]), ("stations", ["id
 
 
 class Candidates(Warehouse):
-    """Warehouse tables as a load would write them with no check applied."""
+    """Warehouse tables as a load would write them with no check applied, also by name."""
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return _tables(self)[name]
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -163,6 +166,11 @@ def _without_country(stations: DataFrame, countries: DataFrame) -> DataFrame:
     return stations.join(bounded_broadcast(codes), prefix == F.col("_code"), "left_anti")
 
 
+def station_country_violations(t: Mapping[str, DataFrame]) -> DataFrame:
+    """How many stations have a code that begins with no country's."""
+    return _without_country(t["stations"], t["countries"]).agg(F.count("*").alias("violations"))
+
+
 def gate(tables: Mapping[str, DataFrame], inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Six rows, one per check of a build: check_name, violations and passed.
 
@@ -175,7 +183,7 @@ def gate(tables: Mapping[str, DataFrame], inputs: Mapping[str, DataFrame]) -> Da
         "check_unique": unique_report(tables, SURROGATE_KEYS).agg(F.sum("occurrences")),
         "check_foreign_key": foreign_key_report(tables).agg(F.sum("orphans")),
         "check_text_width": width_report(inputs).agg(F.sum("too_wide")),
-        "station_country": _without_country(tables["stations"], tables["countries"]).agg(F.count("*")),
+        "station_country": station_country_violations(tables),
         "fact_measures": tables["fact_temperatures"].agg(F.count_if(F.col("tmin").isNull())),
     }
     report = checks.union_all([count.toDF("violations").withColumn("check_name", F.lit(name)) for name, count in counts.items()])
