@@ -21,8 +21,12 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from meteoform.operators.keys import range_count
+from meteoform.session import open_files
 from meteoform.spec import TableSpec
 
+# Yearly files that a task writes at once; rows of further years are sorted first.
+OPEN_YEARS = 300
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, compression: str = "zstd") -> None:
     """Write Parquet into a new folder, one sub-folder per ``partition_by`` value."""
@@ -153,7 +157,8 @@ class YearStore:
         elif sort_by:
             write_sorted(df, folder, self.year_col, sort_by, spread_by, rows)
         else:
-            write_table(df, folder, self.year_col)
+            with open_files(self.spark, OPEN_YEARS):
+                write_table(df, folder, self.year_col)
         written = read_table(self.spark, folder, self.spec)
         aggs = [F.count(F.lit(1)).alias("rows")]
         if id_col:

@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from meteoform.plans.assembly import Sources, Warehouse
-from meteoform.plans.loading import Loader
-from meteoform.sources import files
+from meteoform.plans.loading import DEFAULT_YEARS, Loader
+from meteoform.sources import files, sinks
 from meteoform.spec import VIEW_TEMPERATURES
 from test_golden import EXPECTED_FACT, Y2021, golden, write_archive
 
@@ -62,6 +62,24 @@ def test_a_yearly_file_is_read_by_several_tasks(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_staging_keeps_a_file_open_for_each_year(spark, scratch, monkeypatch):
+    """Tasks then write readings as they come, instead of sorting all of them by year on disk."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen, write_table = spark.conf.get(setting), [], sinks.write_table
+
+    def write(*args):
+        seen.append(int(spark.conf.get(setting)))
+        write_table(*args)
+
+    monkeypatch.setattr(sinks, "write_table", write)
+    w = golden(spark, scratch)
+    loader = Loader(w, f"{scratch}/wh")
+    loader.staged.write(w.readings.repartition(3), "stage")
+    assert len(seen) == 1 and seen[0] >= len(DEFAULT_YEARS)
+    assert spark.conf.get(setting) == before
+    assert sorted(map(tuple, loader.staged.read().collect()), key=str) == sorted(map(tuple, w.readings.collect()), key=str)
+
+
 def test_append_numbers_above_the_maximum_and_refuses_loaded_years(spark, scratch):
     w = golden(spark, scratch)
     raw = w.sources.raw("readings")
