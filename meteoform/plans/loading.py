@@ -56,21 +56,19 @@ FACT_LAYOUT = ["station_id", "date"]
 DEFAULT_YEARS = ["1750"] + [str(y) for y in range(1763, 2022)]
 
 
-def years_present(raw_readings: DataFrame, years: Sequence[str]) -> set[str]:
-    """Which of ``years`` have at least one reading (one row per year reaches the Spark driver)."""
-    y = file_year("source_file")
-    rows = raw_readings.where(y.isin(*years)).select(y.alias("y")).distinct().collect()
-    return {r["y"] for r in rows}
-
-
 def file_years(raw_readings: DataFrame) -> list[str]:
-    """The distinct file years of a reading table (one row per year reaches the Spark driver)."""
-    rows = raw_readings.select(file_year("source_file").alias("y")).distinct().collect()
+    """The distinct file years of a reading table (one row per year reaches the Spark driver).
+
+    Years are taken from the distinct file names, a few for very many readings.
+    """
+    # Without a use for the count, Spark would drop this step and take the year of every reading.
+    names = raw_readings.groupBy("source_file").count().where("count > 0")
+    rows = names.select(file_year("source_file").alias("y")).distinct().collect()
     return sorted(r["y"] for r in rows if r["y"] is not None)
 
 
 def _require_rows(raw_readings: DataFrame, years: Sequence[str]) -> None:
-    missing = sorted(set(years) - years_present(raw_readings, years))
+    missing = sorted(set(years) - set(file_years(raw_readings)))
     if missing:
         raise ValueError(f"listed years without readings: {', '.join(missing)}")
 

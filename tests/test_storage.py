@@ -10,7 +10,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from meteoform.plans import loading
 from meteoform.plans.assembly import Sources, Warehouse
 from meteoform.plans.loading import DEFAULT_YEARS, Loader
 from meteoform.sources import files, sinks
@@ -80,6 +82,20 @@ def test_staging_keeps_a_file_open_for_each_year(spark, scratch, monkeypatch):
     assert sorted(map(tuple, loader.staged.read().collect()), key=str) == sorted(map(tuple, w.readings.collect()), key=str)
 
 
+def test_years_are_taken_once_from_each_file_name(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def year(name):
+        calls.add(1)
+        return name[:4]
+
+    monkeypatch.setattr(loading, "file_year", year)
+    raw = spark.range(1000).select(F.concat((2020 + F.col("id") % 2).cast("string"), F.lit(".csv")).alias("source_file"))
+    assert loading.file_years(raw) == ["2020", "2021"]
+    assert calls.value == 2
+
+
 def test_append_numbers_above_the_maximum_and_refuses_loaded_years(spark, scratch):
     w = golden(spark, scratch)
     raw = w.sources.raw("readings")
