@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from meteoform.functions.text import file_year
 from meteoform.operators import checks
+from meteoform.operators.keys import range_count
 from meteoform.operators.measures import temperature_candidates
 from meteoform.plans import quality
 from meteoform.plans import warehouse as wh
@@ -153,8 +154,10 @@ class Loader:
 
     # ----------------------------------------------------------------- mart
     def view(self, years: Sequence[str] | None = None) -> DataFrame:
-        w = self.w
-        return wh.build_view(self.fact.read(years), w.dim_stations, w.dim_calendar, w.dim_countries)
+        return self._view_of(self.fact.read(years))
+
+    def _view_of(self, fact: DataFrame) -> DataFrame:
+        return wh.build_view(fact, self.w.dim_stations, self.w.dim_calendar, self.w.dim_countries)
 
     def write_mart(self, years: Sequence[str] | None = None, label: str = "mart",
                    view: DataFrame | None = None) -> dict:
@@ -162,11 +165,16 @@ class Loader:
 
         Without ``years`` the whole mart is replaced, years that have no rows any more included.
         """
-        mart = wh.build_mart(view if view is not None else self.view(years))
-        # Counting stored rows reads file footers only; a view has at most one row per reading and listed station.
-        source = self.fact.read(years) if view is None else self.w.readings
-        return self.mart.write(mart, label, sort_by=["date"], spread_by=["station_id"],
-                               years=self.mart.years() if years is None else years, rows=source.count())
+        replaced = self.mart.years() if years is None else years
+        if view is not None:
+            # A view has at most one row per reading and listed station.
+            return self.mart.write(wh.build_mart(view), label, sort_by=["date"], spread_by=["station_id"],
+                                   years=replaced, rows=self.w.readings.count())
+        # Fact rows are much narrower than the mart's, so they are dealt into ranges before they meet the lookups.
+        fact = self.fact.read(years)
+        ranges = range_count(self.mart.read([]), fact.count())
+        mart = wh.build_mart(self._view_of(fact.repartitionByRange(ranges, "year", "date", "station_id")))
+        return self.mart.write(mart, label, sort_by=["date", "station_id"], ranged=True, years=replaced)
 
     def refresh_mart(self, years: Sequence[str]) -> DataFrame:
         """Rewrite the mart partitions of ``years`` from the current fact."""

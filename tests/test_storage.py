@@ -210,3 +210,21 @@ def test_a_year_whose_readings_are_all_flagged_counts_as_loaded(spark, scratch):
     assert [r[0] for r in first] == list(range(1, len(first) + 1))
     with pytest.raises(ValueError, match="already loaded"):
         only_flagged.append(raw, ["2021"])
+
+
+def test_mart_rows_are_dealt_before_they_meet_the_lookups(spark, scratch, monkeypatch):
+    """The shuffle then carries the fact's few numbers instead of names, places and texts."""
+    w = golden(spark, scratch)
+    loader = Loader(w, f"{scratch}/wh")
+    loader.backfill(w.sources.raw("readings"), YEARS)
+    plans, write_table = [], sinks.write_table
+
+    def write(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write_table(df, *args)
+
+    monkeypatch.setattr(sinks, "write_table", write)
+    loader.write_mart()
+    assert len(plans) == 1
+    assert plans[0].index("Join") < plans[0].index("RepartitionByExpression")
+    assert loader.mart.read().count() == 12
