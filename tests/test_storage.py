@@ -228,3 +228,17 @@ def test_mart_rows_are_dealt_before_they_meet_the_lookups(spark, scratch, monkey
     assert len(plans) == 1
     assert plans[0].index("Join") < plans[0].index("RepartitionByExpression")
     assert loader.mart.read().count() == 12
+
+
+def test_restaged_years_are_written_without_a_sort(spark, scratch, monkeypatch):
+    w = golden(spark, scratch)
+    loader = Loader(w, f"{scratch}/wh")
+    seen, write_table = [], sinks.write_table
+
+    def write(*args):
+        seen.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write_table(*args)
+
+    monkeypatch.setattr(sinks, "write_table", write)
+    assert loader.restage(w.sources.raw("readings")) == YEARS
+    assert len(seen) == 1 and seen[0] >= len(YEARS)
