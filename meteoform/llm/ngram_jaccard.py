@@ -42,6 +42,8 @@ LEAST_PARITY = 16
 #: Bytes of parity bits that one block of a family or cluster holds, apart from a single larger set.
 FAMILY_BLOCK = 1 << 20
 CLUSTER_BLOCK = 1 << 17
+#: Bytes of n-gram sets that a task gathers before it passes them on; Arrow holds copies of them.
+PLACED_BYTES = 1 << 22
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -249,7 +251,7 @@ def _place(width: int):
                 data = own.tobytes()
                 rows += [(x["cluster"], x["low"], x["high"], ids[row], data) for x in places[row]]
                 held += len(data) * len(places[row])
-                if held > 1 << 24:
+                if held > PLACED_BYTES:
                     yield _placed(rows)
                     rows, held = [], 0
             yield _placed(rows)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -38,9 +38,10 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
-        steps = np.full(max(size, SLICE_BYTES * 2), base, dtype=np.uint64)
-        steps[0] = 1
-        table = _powers[base] = np.multiply.accumulate(steps)
+        # A slice's last text may go a little beyond its bytes.
+        table = _powers[base] = np.full(max(size, SLICE_BYTES * 5 // 4), base, dtype=np.uint64)
+        table[0] = 1
+        np.multiply.accumulate(table, out=table)
     return table
 
 
@@ -72,8 +73,12 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_ranges(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    # One array holds the terms and then their sums, since each byte of text takes eight here.
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[raw] * _power_table(_BASE, len(raw))[: len(raw)], out=sums[1:])
+    terms = sums[1:]
+    np.take(_CODES, raw, out=terms, mode="clip")
+    terms *= _power_table(_BASE, len(raw))[: len(raw)]
+    np.cumsum(terms, out=terms)
     return mix((sums[end] - sums[start]) * _power_table(_INVERSE, len(raw))[start])
 
 
